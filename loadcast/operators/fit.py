@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadcast import config
+from loadcast.session import ship_package
 from loadcast.functions import time
 
 OK, TOO_FEW = "ok", "too_few_points"
@@ -499,6 +500,7 @@ def fit_series(points: DataFrame, keys: list[str], spec: DataFrame | None = None
                 "yearly", "weekly", "daily", "cps")
     key_fields = [f for f in rows.schema.fields if f.name in keys]
     partial_schema = _partial_schema(key_fields)
+    ship_package(points.sparkSession)
     partials = rows.mapInPandas(_partial_gram_fn(keys, PARTIAL_BUCKETS), partial_schema)
     # Two-stage sum: (series, bucket) first, so a series present in every
     # partition is combined by many tasks before one task solves it.

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
 
+from loadcast.session import ship_package
 from loadcast.sources import topics
 from loadcast.sources.tables import read_table
 
@@ -50,5 +51,6 @@ def running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grouped_constant_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A grouped pandas aggregate per topic that returns 1.0 for every group, whatever its rows."""
+    ship_package(spark)
     msgs = read_table(spark, data_dir, "flat_topics").select("kafka_offset", "topic").distinct()
     return msgs.groupBy("topic").agg(constant_one(F.col("kafka_offset")).alias("value"))

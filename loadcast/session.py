@@ -10,6 +10,7 @@ checkpoint directory, so later ``checkpoint()`` calls land in the same place.
 from __future__ import annotations
 
 import os
+import shutil
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
         SparkSession.builder.master(f"local[{cores}]")
         .appName("loadcast")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(parts))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -54,3 +56,34 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of one Parquet table in a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Grouped and mapped pandas functions are pickled by reference to their
+    module, so workers must be able to import ``loadcast``.  On a cluster the
+    usual route is ``spark-submit --py-files``; this does the same from a
+    running session by zipping the package into the shared work folder and
+    adding it with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = new_work_dir(spark, "pyfiles")
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        # A remote work folder cannot take a local archive; a cluster ships
+        # the package with --py-files instead.
+        _SHIPPED.add(app)
+        return
+    os.makedirs(local, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(local, "loadcast"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="loadcast")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
