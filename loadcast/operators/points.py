@@ -21,14 +21,14 @@ def trim_space(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
-def all_points(envelopes: DataFrame) -> DataFrame:
+def all_points(envelopes: DataFrame, dedup: bool = True) -> DataFrame:
     """Every point of every distinct valid message, with arrival-order keys.
 
     Columns: kafka_offset, record_time, collector_key, fragment_pos, point_pos,
     ip, counter, epoch (seconds), time_stamp (UTC+8 wall clock), metric.
     Null or empty arrays give no rows; repeated points are all kept.
     """
-    frags = env.fragments(envelopes)
+    frags = env.fragments(envelopes, dedup)
     exploded = frags.select(
         "kafka_offset", "record_time", "collector_key",
         F.col("fragment_pos").cast("int").alias("fragment_pos"),
@@ -52,9 +52,9 @@ def flatten_points(envelopes: DataFrame) -> DataFrame:
     return all_points(envelopes).select(*POINT_COLUMNS)
 
 
-def keyed_points(envelopes: DataFrame) -> DataFrame:
+def keyed_points(envelopes: DataFrame, dedup: bool = True) -> DataFrame:
     """Points with a host and a time (the input of windowing and history)."""
-    return all_points(envelopes).where(F.col("ip").isNotNull() & F.col("time_stamp").isNotNull())
+    return all_points(envelopes, dedup).where(F.col("ip").isNotNull() & F.col("time_stamp").isNotNull())
 
 
 def valued_points(envelopes: DataFrame) -> DataFrame:

@@ -77,9 +77,14 @@ def decode(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def fragments(envelopes: DataFrame) -> DataFrame:
-    """One row per fragment of each valid message, with ``fragment_pos`` (zero-based)."""
-    d = with_decoded(distinct_messages(envelopes.select("kafka_offset", "record_time", "collector_key", "payload")))
+def fragments(envelopes: DataFrame, dedup: bool = True) -> DataFrame:
+    """One row per fragment of each valid message, with ``fragment_pos`` (zero-based).
+
+    ``dedup`` drops redelivered copies first; streams pass false and handle
+    copies themselves (a streaming ``distinct`` would keep every offset in state).
+    """
+    msgs = envelopes.select("kafka_offset", "record_time", "collector_key", "payload")
+    d = with_decoded(distinct_messages(msgs) if dedup else msgs)
     # An outer explode followed by a filter on its output keeps the optimizer
     # from inferring a filter on (and so re-parsing) the payload.
     exploded = d.select(
