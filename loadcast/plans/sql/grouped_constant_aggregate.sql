@@ -1,0 +1,2 @@
+-- The constant grouped aggregate: 1.0 for every topic.
+SELECT topic, CAST(1.0 AS FLOAT) AS value FROM flat_topics GROUP BY topic

@@ -1,0 +1,3 @@
+-- The numbers joined with commas in offset order.
+SELECT COALESCE(string_agg(CAST(data AS VARCHAR), ',' ORDER BY kafka_offset), '') AS joined, count(*) AS n
+FROM {{_numbers}}
