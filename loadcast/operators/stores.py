@@ -22,12 +22,12 @@ def batch_id_of(instant: dt.datetime) -> int:
 
 
 def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    """Replace exactly the partitions ``df`` holds, leaving all others in place.
+
+    The overwrite mode is a writer option rather than a session setting, so it
+    also holds inside ``foreachBatch``, which runs on a cloned session.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
 
 
 def write_forecast_batch(spark: SparkSession, rows: DataFrame, path: str, batch: int) -> None:
