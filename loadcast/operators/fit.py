@@ -11,7 +11,10 @@ The work is split the way Spark scales it:
 
 1. per-series statistics (count, span, scale) with a native aggregation;
 2. changepoint positions from exact ranks (cumulative counts per distinct time);
-3. ``mapInPandas`` turns rows into partial sufficient statistics
+3. series of at most ``SMALL_SERIES_ROWS`` rows are hash-partitioned by
+   series, sorted within partitions and solved straight from their rows by
+   ``mapInPandas``, holding at most one open series between batches; for the
+   others ``mapInPandas`` turns rows into partial sufficient statistics
    (``X'X``, ``X'y``, ``y'y``) per series and partition: rows are never
    gathered per series;
 4. partials are summed in two stages (series x bucket, then series) so that a
@@ -38,6 +41,9 @@ from loadcast.functions import time
 
 OK, TOO_FEW = "ok", "too_few_points"
 PARTIAL_BUCKETS = 64
+# Series up to this many rows are fitted from their raw rows in one group;
+# longer ones through partial sufficient statistics.
+SMALL_SERIES_ROWS = 4096
 US_PER_DAY = 86_400.0 * 1_000_000
 
 
@@ -150,6 +156,41 @@ def group_slices(pdf: pd.DataFrame, keys: list[str]):
             yield labels[codes[chunk[0]]], chunk
 
 
+def fourier_columns(flags: tuple[bool, bool, bool]) -> np.ndarray:
+    """Positions, in the all-seasonalities Fourier layout, of the blocks ``flags`` switch on."""
+    cols, pos = [], 0
+    for (_, _, order), on in zip(config.SEASONALITIES, flags):
+        if on:
+            cols.extend(range(pos, pos + 2 * order))
+        pos += 2 * order
+    return np.array(cols, dtype=np.int64)
+
+
+ALL_ON = (True, True, True)
+
+
+def series_gram(meta, ds_us: np.ndarray, y: np.ndarray,
+                fourier_all: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, float, int] | None:
+    """``X'X``, ``X'y``, ``y'y`` and n of one series' rows (scaled units), or None when it has no span.
+
+    ``fourier_all`` optionally holds the rows' Fourier terms of all three
+    seasonalities, computed once for a whole batch.
+    """
+    span = meta["span_us"]
+    if span is None or not span > 0:
+        return None
+    t = (ds_us - float(meta["start_us"])) / float(span)
+    cps = np.asarray(meta["cps"] if meta["cps"] is not None else [], dtype=np.float64)
+    flags = (bool(meta["yearly"]), bool(meta["weekly"]), bool(meta["daily"]))
+    if fourier_all is None:
+        x = design(t, ds_us / US_PER_DAY, cps, flags)
+    else:
+        hinge = np.maximum(t[:, None] - cps[None, :], 0.0) if len(cps) else np.zeros((len(t), 0))
+        x = np.column_stack([t, np.ones_like(t), hinge, fourier_all[:, fourier_columns(flags)]])
+    ys = y / float(meta["y_scale"])
+    return x.T @ x, x.T @ ys, float(ys @ ys), len(ys)
+
+
 def _partial_gram_fn(keys: list[str], buckets: int):
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
@@ -162,24 +203,21 @@ def _partial_gram_fn(keys: list[str], buckets: int):
                 continue
             ds_us = pdf["ds_us"].to_numpy(np.float64)
             yv = pdf["y"].to_numpy(np.float64)
+            fourier_all = fourier_matrix(ds_us / US_PER_DAY, ALL_ON)
             for key, idx in group_slices(pdf, keys):
                 first = pdf.iloc[idx[0]]
-                span = first["span_us"]
-                if span is None or not span > 0:
+                gram = series_gram(first, ds_us[idx], yv[idx], fourier_all[idx])
+                if gram is None:
                     continue
-                t = (ds_us[idx] - float(first["start_us"])) / float(span)
-                cps = np.asarray(first["cps"] if first["cps"] is not None else [], dtype=np.float64)
-                flags = (bool(first["yearly"]), bool(first["weekly"]), bool(first["daily"]))
-                x = design(t, ds_us[idx] / US_PER_DAY, cps, flags)
-                y = yv[idx] / float(first["y_scale"])
+                xtx, xty, yty, n = gram
                 if key in acc:
                     a = acc[key]
-                    a[0] += x.T @ x
-                    a[1] += x.T @ y
-                    a[2] += float(y @ y)
-                    a[3] += len(y)
+                    a[0] += xtx
+                    a[1] += xty
+                    a[2] += yty
+                    a[3] += n
                 else:
-                    acc[key] = [x.T @ x, x.T @ y, float(y @ y), len(y), [first[c] for c in META_NAMES]]
+                    acc[key] = [xtx, xty, yty, n, [first[c] for c in META_NAMES]]
         rows = []
         for key, (xtx, xty, yty, n, meta) in acc.items():
             rows.append(list(key) + list(meta) + [bucket, n, xtx.ravel().tolist(), xty.tolist(), yty])
@@ -462,6 +500,49 @@ def _solve_fn(keys: list[str], fixed_sigma: float | None, next_seconds: float):
     return fn
 
 
+def _solve_sorted_fn(keys: list[str], fixed_sigma: float | None, next_seconds: float):
+    """Solver over partitions sorted by series: each series straight from its raw rows.
+
+    Batches arrive in key order, so only the series still open at the end of
+    a batch is carried into the next one; memory stays bounded by one batch
+    and one (small) series.
+    """
+    names = [f.name for f in MODEL_FIELDS]
+
+    def solve_frame(pdf: pd.DataFrame) -> pd.DataFrame:
+        ds_us = pdf["ds_us"].to_numpy(np.float64)
+        yv = pdf["y"].to_numpy(np.float64)
+        fourier_all = fourier_matrix(ds_us / US_PER_DAY, ALL_ON)
+        out_rows = []
+        for key, idx in group_slices(pdf, keys):
+            first = pdf.iloc[idx[0]]
+            gram = series_gram(first, ds_us[idx], yv[idx], fourier_all[idx])
+            if gram is None:
+                continue
+            out = solve_one(first, *gram, fixed_sigma, next_seconds)
+            out_rows.append(list(key) + [out[c] for c in names])
+        return pd.DataFrame(out_rows, columns=keys + names)
+
+    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if len(keys) == 1:
+                codes, _ = pd.factorize(pdf[keys[0]], use_na_sentinel=False)
+            else:
+                codes, _ = pd.MultiIndex.from_frame(pdf[keys]).factorize(use_na_sentinel=False)
+            hold = codes == codes[-1]
+            carry = pdf[hold].reset_index(drop=True)
+            if not hold.all():
+                yield solve_frame(pdf[~hold].reset_index(drop=True))
+        if carry is not None and len(carry):
+            yield solve_frame(carry)
+    return fn
+
+
 # ---------------------------------------------------------------- public API
 
 def fit_series(points: DataFrame, keys: list[str], spec: DataFrame | None = None, *,
@@ -495,21 +576,33 @@ def fit_series(points: DataFrame, keys: list[str], spec: DataFrame | None = None
         time.ntz_micros(F.col("start")).alias("start_us"),
         (time.ntz_micros(F.col("last_ds")) - time.ntz_micros(F.col("start"))).cast("double").alias("span_us"),
         F.coalesce(F.transform("_cp", lambda x: x["t"]), F.array().cast("array<double>")).alias("cps"))
-    rows = pts.join(meta.select(*keys, "start_us", "span_us", "y_scale", "yearly", "weekly", "daily", "cps"), keys) \
+    rows = pts.join(meta.select(*keys, F.col("n").alias("_n"), "start_us", "span_us", "y_scale", "yearly", "weekly",
+                                "daily", "cps"), keys) \
         .select(*keys, time.ntz_micros(F.col("ds")).alias("ds_us"), "y", "start_us", "span_us", "y_scale",
-                "yearly", "weekly", "daily", "cps")
+                "yearly", "weekly", "daily", "cps", "_n")
     key_fields = [f for f in rows.schema.fields if f.name in keys]
-    partial_schema = _partial_schema(key_fields)
+    solve_schema = T.StructType(key_fields + MODEL_FIELDS)
     ship_package(points.sparkSession)
-    partials = rows.mapInPandas(_partial_gram_fn(keys, PARTIAL_BUCKETS), partial_schema)
-    # Two-stage sum: (series, bucket) first, so a series present in every
-    # partition is combined by many tasks before one task solves it.
-    # An explicit partition count keeps the adaptive planner from packing these
-    # CPU-heavy Python stages into a single task.
+    # An explicit partition count keeps the adaptive planner from packing
+    # these CPU-heavy Python stages into a single task.
     parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Small series are solved from their raw rows, streamed in key order.  The
+    # exchange is on a hash of the keys: a repartition on the keys themselves
+    # would be dropped as redundant after the join on them, leaving the
+    # planner free to coalesce that join's output into one task.
+    small = rows.where(F.col("_n") <= SMALL_SERIES_ROWS).drop("_n")
+    solved_small = small.repartition(parts, F.xxhash64(*keys)).sortWithinPartitions(*keys).mapInPandas(
+        _solve_sorted_fn(keys, fixed_sigma, next_seconds), solve_schema)
+    # Larger series are reduced to partial sufficient statistics inside each
+    # partition, then summed in two stages ((series, bucket), then series) so
+    # that a series present in every partition is combined by many tasks.
+    large = rows.where(F.col("_n") > SMALL_SERIES_ROWS).drop("_n")
+    partial_schema = _partial_schema(key_fields)
+    partials = large.mapInPandas(_partial_gram_fn(keys, PARTIAL_BUCKETS), partial_schema)
     combined = partials.repartition(parts, *keys, "bucket").mapInPandas(_combine_fn(keys), partial_schema)
-    solve_schema = T.StructType(key_fields + MODEL_FIELDS)
-    solved = combined.repartition(parts, *keys).mapInPandas(_solve_fn(keys, fixed_sigma, next_seconds), solve_schema)
+    solved_large = combined.repartition(parts, *keys).mapInPandas(
+        _solve_fn(keys, fixed_sigma, next_seconds), solve_schema)
+    solved = solved_small.unionByName(solved_large)
     fitted = meta.join(solved.drop("n"), keys).select(
         *keys, "status", "n", "start", "last_ds", "y_scale", "k", "m", "sigma_obs", "delta", "beta",
         "fit_rmse", "yhat_next", F.col("cps").alias("changepoints_t"))
