@@ -20,7 +20,7 @@ from loadcast.operators import models as mdl
 from loadcast.operators import stores
 from loadcast.plans.cycles import Replay
 from loadcast.operators import cycles as cyc
-from loadcast.session import new_work_dir
+from loadcast.session import checkpoint_root, new_work_dir
 from loadcast.sources import history as hist
 from loadcast.sources.tables import read_table
 
@@ -150,9 +150,14 @@ def warm_start_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     The stored offline parameters only seed the solver; the optimum depends on
     the training set alone.  Hosts without a current offline model get
     ``no_model``.
+
+    The training sets come out of the whole replay (decoding, watermarks,
+    windows, cycles) and feed several branches of the fit, so they are
+    checkpointed once to the shared checkpoint folder instead of recomputed.
     """
+    checkpoint_root(spark)
     r = Replay(spark, data_dir)
-    sets = cyc.training_sets(r.on_time(), r.cycle_map())
+    sets = cyc.training_sets(r.on_time(), r.cycle_map()).checkpoint()
     return refit_cycles(sets, mdl.current_offline_models(read_table(spark, data_dir, "model_snapshots")))
 
 
