@@ -57,14 +57,14 @@ def _cell(v):
     if isinstance(v, pd.Timestamp):
         return str(v.tz_convert(None) if v.tzinfo else v)
     if isinstance(v, (float, np.floating)):
-        return str(int(v)) if float(v).is_integer() and abs(v) < 2**53 else f"{float(v):.6g}"
+        return str(int(v)) if float(v).is_integer() and abs(v) < 2**53 else f"{float(v):.10g}"
     if isinstance(v, (list, np.ndarray)):
         return str([_cell(x) for x in v])
     return str(v)
 
 
 def as_rows(df: pd.DataFrame) -> list[tuple]:
-    """Rows of a frame as sorted tuples of normalised text (doubles to 6 significant digits)."""
+    """Rows of a frame as sorted tuples of normalised text (doubles to 10 significant digits)."""
     frame = df.copy()
     for c in frame.columns:
         if pd.api.types.is_datetime64_any_dtype(frame[c]):
