@@ -105,34 +105,18 @@ def prepare_models(models: DataFrame, status_ok: Column | None = None) -> DataFr
 def with_fourier_columns(rows: DataFrame, days: Column) -> DataFrame:
     """Add ``_f0 .. _f33``: the Fourier terms of ``days`` in layout order.
 
-    Only the first order of each period calls ``sin``/``cos``; higher orders use
-    the angle-addition recurrences, one projection per order, so every term is
-    computed once per row.
+    Each term is its own ``sin``/``cos`` of ``2*pi*i*d/P`` (JVM intrinsics
+    inside generated code).  Angle-addition recurrences would save calls but
+    accumulate rounding error over ten orders.
     """
     rows = rows.withColumn("_d", days)
-    first = []
-    for name, period, _ in config.SEASONALITIES:
-        angle = F.col("_d") * F.lit(2.0 * math.pi / period)
-        first += [F.sin(angle).alias(f"_s_{name}_1"), F.cos(angle).alias(f"_c_{name}_1")]
-    rows = rows.select("*", *first)
-    max_order = max(order for _, _, order in config.SEASONALITIES)
-    for k in range(2, max_order + 1):
-        nxt = []
-        for name, _, order in config.SEASONALITIES:
-            if k > order:
-                continue
-            s1, c1 = F.col(f"_s_{name}_1"), F.col(f"_c_{name}_1")
-            sp, cp = F.col(f"_s_{name}_{k - 1}"), F.col(f"_c_{name}_{k - 1}")
-            nxt += [(sp * c1 + cp * s1).alias(f"_s_{name}_{k}"), (cp * c1 - sp * s1).alias(f"_c_{name}_{k}")]
-        rows = rows.select("*", *nxt)
-    slot = 0
-    names = []
-    for name, _, order in config.SEASONALITIES:
-        for k in range(1, order + 1):
-            names += [(f"_s_{name}_{k}", f"_f{slot}"), (f"_c_{name}_{k}", f"_f{slot + 1}")]
-            slot += 2
-    rows = rows.select("*", *[F.col(a).alias(b) for a, b in names])
-    return rows.drop(*[a for a, _ in names], "_d")
+    terms = []
+    for name, period, order in config.SEASONALITIES:
+        for i in range(1, order + 1):
+            angle = F.col("_d") * F.lit(2.0 * math.pi * i / period)
+            terms += [F.sin(angle), F.cos(angle)]
+    rows = rows.select("*", *[term.alias(f"_f{slot}") for slot, term in enumerate(terms)])
+    return rows.drop("_d")
 
 
 def predict_prepared(rows: DataFrame) -> DataFrame:
