@@ -191,6 +191,12 @@ def series_gram(meta, ds_us: np.ndarray, y: np.ndarray,
     return x.T @ x, x.T @ ys, float(ys @ ys), len(ys)
 
 
+def meta_rows(pdf: pd.DataFrame):
+    """Per-row access to the model-spec columns without building a pandas row each time."""
+    cols = {c: pdf[c].to_numpy() for c in META_NAMES}
+    return lambda i: {c: cols[c][i] for c in META_NAMES}
+
+
 def _partial_gram_fn(keys: list[str], buckets: int):
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
@@ -204,8 +210,9 @@ def _partial_gram_fn(keys: list[str], buckets: int):
             ds_us = pdf["ds_us"].to_numpy(np.float64)
             yv = pdf["y"].to_numpy(np.float64)
             fourier_all = fourier_matrix(ds_us / US_PER_DAY, ALL_ON)
+            meta_at = meta_rows(pdf)
             for key, idx in group_slices(pdf, keys):
-                first = pdf.iloc[idx[0]]
+                first = meta_at(idx[0])
                 gram = series_gram(first, ds_us[idx], yv[idx], fourier_all[idx])
                 if gram is None:
                     continue
@@ -513,9 +520,10 @@ def _solve_sorted_fn(keys: list[str], fixed_sigma: float | None, next_seconds: f
         ds_us = pdf["ds_us"].to_numpy(np.float64)
         yv = pdf["y"].to_numpy(np.float64)
         fourier_all = fourier_matrix(ds_us / US_PER_DAY, ALL_ON)
+        meta_at = meta_rows(pdf)
         out_rows = []
         for key, idx in group_slices(pdf, keys):
-            first = pdf.iloc[idx[0]]
+            first = meta_at(idx[0])
             gram = series_gram(first, ds_us[idx], yv[idx], fourier_all[idx])
             if gram is None:
                 continue
