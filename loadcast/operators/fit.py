@@ -116,6 +116,17 @@ def fourier_matrix(days: np.ndarray, flags: tuple[bool, bool, bool]) -> np.ndarr
     return np.column_stack(cols)
 
 
+def fourier_row(day: float, flags: tuple[bool, bool, bool]) -> list[float]:
+    """The Fourier terms of one time, with scalar math (cheaper than arrays of one element)."""
+    out = []
+    for (_, period, order), on in zip(config.SEASONALITIES, flags):
+        if on:
+            for i in range(1, order + 1):
+                angle = 2.0 * math.pi * i * day / period
+                out += [math.sin(angle), math.cos(angle)]
+    return out
+
+
 def design(t: np.ndarray, days: np.ndarray, cps: np.ndarray, flags: tuple[bool, bool, bool]) -> np.ndarray:
     """Columns: k (t), m (1), one hinge per changepoint, then the Fourier terms."""
     hinge = np.maximum(t[:, None] - cps[None, :], 0.0) if len(cps) else np.zeros((len(t), 0))
@@ -484,7 +495,7 @@ def solve_one(row, xtx: np.ndarray, xty: np.ndarray, yty: float, n: int,
     t_next = 1.0 + next_seconds * 1e6 / span
     days_next = (float(row["start_us"]) + span + next_seconds * 1e6) / US_PER_DAY
     flags = (bool(row["yearly"]), bool(row["weekly"]), bool(row["daily"]))
-    x_next = design(np.array([t_next]), np.array([days_next]), cps, flags)[0]
+    x_next = np.array([t_next, 1.0] + [max(t_next - c, 0.0) for c in cps] + fourier_row(days_next, flags))
     return {
         "status": OK, "n": n, "k": float(theta[0]), "m": float(theta[1]), "sigma_obs": sigma,
         "delta": theta[2:2 + n_cp].tolist(), "beta": theta[2 + n_cp:].tolist(),
