@@ -39,6 +39,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, from the session settings."""
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
