@@ -180,9 +180,9 @@ def fourier_columns(flags: tuple[bool, bool, bool]) -> np.ndarray:
 ALL_ON = (True, True, True)
 
 
-def series_gram(meta, ds_us: np.ndarray, y: np.ndarray,
-                fourier_all: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, float, int] | None:
-    """``X'X``, ``X'y``, ``y'y`` and n of one series' rows (scaled units), or None when it has no span.
+def series_design(meta, ds_us: np.ndarray, y: np.ndarray,
+                  fourier_all: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray] | None:
+    """Design matrix and scaled loads of one series' rows, or None when it has no span.
 
     ``fourier_all`` optionally holds the rows' Fourier terms of all three
     seasonalities, computed once for a whole batch.
@@ -198,7 +198,16 @@ def series_gram(meta, ds_us: np.ndarray, y: np.ndarray,
     else:
         hinge = np.maximum(t[:, None] - cps[None, :], 0.0) if len(cps) else np.zeros((len(t), 0))
         x = np.column_stack([t, np.ones_like(t), hinge, fourier_all[:, fourier_columns(flags)]])
-    ys = y / float(meta["y_scale"])
+    return x, y / float(meta["y_scale"])
+
+
+def series_gram(meta, ds_us: np.ndarray, y: np.ndarray,
+                fourier_all: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, float, int] | None:
+    """``X'X``, ``X'y``, ``y'y`` and n of one series' rows (scaled units), or None when it has no span."""
+    des = series_design(meta, ds_us, y, fourier_all)
+    if des is None:
+        return None
+    x, ys = des
     return x.T @ x, x.T @ ys, float(ys @ ys), len(ys)
 
 
@@ -415,7 +424,6 @@ def solve_map(xtx: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: int,
     d = prior_diagonal(n_cp, p - 2 - n_cp)
     cp = slice(2, 2 + n_cp)
     smooth = np.r_[0:2, 2 + n_cp:p]
-    floor2 = config.SIGMA_FLOOR ** 2
 
     def rss_of(theta):
         return float(yty - 2.0 * theta @ xty + theta @ xtx @ theta)
@@ -456,6 +464,12 @@ def solve_map(xtx: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: int,
         def rss_fast(s2):
             return rss_of(theta_for(s2))
 
+    return _sigma_search(n, yty, theta_for, rss_fast, rss_of, fixed_sigma)
+
+
+def _sigma_search(n: int, yty: float, theta_for, rss_fast, rss_of,
+                  fixed_sigma: float | None) -> tuple[np.ndarray, float, float]:
+    """Solve ``s = f(RSS(s))`` for ``s = sigma^2`` (or use the fixed sigma); returns theta, sigma, RSS."""
     if fixed_sigma is not None:
         theta = theta_for(fixed_sigma ** 2)
         return theta, fixed_sigma, rss_of(theta)
@@ -463,7 +477,7 @@ def solve_map(xtx: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: int,
     def g(s2):
         return sigma_update(n, rss_fast(s2)) - s2
 
-    lo, hi = floor2, max(sigma_update(n, yty), floor2)
+    lo, hi = config.SIGMA_FLOOR ** 2, max(sigma_update(n, yty), config.SIGMA_FLOOR ** 2)
     g_lo = g(lo)
     if g_lo <= 0.0:
         s2 = lo
@@ -474,6 +488,34 @@ def solve_map(xtx: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: int,
     return theta, math.sqrt(s2), rss_of(theta)
 
 
+def solve_map_dual(x: np.ndarray, ys: np.ndarray, fixed_sigma: float | None) -> tuple[np.ndarray, float, float]:
+    """The same posterior mode as ``solve_map`` without changepoints, for fewer rows than parameters.
+
+    With ``D`` the inverse prior variances, ``theta = D^-1 X' (X D^-1 X' + s I)^-1 y``
+    (Woodbury), so the eigen-decomposition is of an n x n matrix rather than
+    p x p, and the residual is ``s (K + s I)^-1 y`` with ``K = X D^-1 X'``.
+    """
+    n, p = x.shape
+    d = prior_diagonal(0, p - 2)
+    xs = x / np.sqrt(d)[None, :]
+    lam, u = np.linalg.eigh(xs @ xs.T)
+    lam = np.maximum(lam, 0.0)
+    c = u.T @ ys
+    yty = float(ys @ ys)
+
+    def theta_for(s2, _delta0=None):
+        return (x.T @ (u @ (c / (lam + s2)))) / d
+
+    def rss_fast(s2):
+        return float(np.sum((s2 * c / (lam + s2)) ** 2))
+
+    def rss_of(theta):
+        r = ys - x @ theta
+        return float(r @ r)
+
+    return _sigma_search(n, yty, theta_for, rss_fast, rss_of, fixed_sigma)
+
+
 MODEL_FIELDS = [
     T.StructField("status", T.StringType()), T.StructField("n", T.LongType()),
     T.StructField("k", T.DoubleType()), T.StructField("m", T.DoubleType()),
@@ -488,8 +530,14 @@ def solve_one(row, xtx: np.ndarray, xty: np.ndarray, yty: float, n: int,
     p = len(xty)
     xtx = xtx.reshape(p, p)
     cps = np.asarray(row["cps"] if row["cps"] is not None else [], dtype=np.float64)
+    theta, sigma, rss = solve_map(xtx, xty, yty, n, len(cps), fixed_sigma)
+    return finish_one(row, theta, sigma, rss, n, next_seconds)
+
+
+def finish_one(row, theta: np.ndarray, sigma: float, rss: float, n: int, next_seconds: float) -> dict:
+    """Model row fields from a solved parameter vector."""
+    cps = np.asarray(row["cps"] if row["cps"] is not None else [], dtype=np.float64)
     n_cp = len(cps)
-    theta, sigma, rss = solve_map(xtx, xty, yty, n, n_cp, fixed_sigma)
     ys = float(row["y_scale"])
     span = float(row["span_us"])
     t_next = 1.0 + next_seconds * 1e6 / span
@@ -535,10 +583,16 @@ def _solve_sorted_fn(keys: list[str], fixed_sigma: float | None, next_seconds: f
         out_rows = []
         for key, idx in group_slices(pdf, keys):
             first = meta_at(idx[0])
-            gram = series_gram(first, ds_us[idx], yv[idx], fourier_all[idx])
-            if gram is None:
+            des = series_design(first, ds_us[idx], yv[idx], fourier_all[idx])
+            if des is None:
                 continue
-            out = solve_one(first, *gram, fixed_sigma, next_seconds)
+            x, ys = des
+            no_changepoints = first["cps"] is None or len(first["cps"]) == 0
+            if no_changepoints and x.shape[0] < x.shape[1]:
+                theta, sigma, rss = solve_map_dual(x, ys, fixed_sigma)
+                out = finish_one(first, theta, sigma, rss, len(ys), next_seconds)
+            else:
+                out = solve_one(first, x.T @ x, x.T @ ys, float(ys @ ys), len(ys), fixed_sigma, next_seconds)
             out_rows.append(list(key) + [out[c] for c in names])
         return pd.DataFrame(out_rows, columns=keys + names)
 

@@ -118,3 +118,18 @@ def test_forecast_from_a_model_row(spark):
         seasonal = fourier(np.array([days]), (True, False, True))[0] @ np.array(beta)
         assert r["trend"] == pytest.approx(trend * 4.0, rel=1e-9)
         assert r["yhat"] == pytest.approx((trend + seasonal) * 4.0, rel=1e-9)
+
+
+@pytest.mark.parametrize("fixed", [0.2, None])
+@pytest.mark.parametrize("n", [2, 5, 20])
+def test_dual_solve_equals_primal_for_short_series(n, fixed):
+    rng = np.random.default_rng(n)
+    sec = np.sort(rng.uniform(0, 3 * 86400, n)) + 1.7e9
+    t = (sec - sec[0]) / (sec[-1] - sec[0])
+    x = np.column_stack([t, np.ones(n), fourier(sec / 86400.0)])
+    ys = rng.normal(0.5, 0.2, n)
+    primal = fit.solve_map(x.T @ x, x.T @ ys, float(ys @ ys), n, 0, fixed)
+    dual = fit.solve_map_dual(x, ys, fixed)
+    assert dual[1] == pytest.approx(primal[1], rel=1e-6)
+    assert dual[2] == pytest.approx(primal[2], rel=1e-6, abs=1e-12)
+    assert x @ dual[0] == pytest.approx(x @ primal[0], rel=1e-6, abs=1e-9)
