@@ -1,4 +1,4 @@
--- Every current offline model expanded to its next 120 times of 30 s, with the scaled time and usability.
+-- Every current offline model expanded to its next 28,800 times of 30 s (ten days), with the scaled time and usability.
 SELECT cm.*, CAST(i AS INTEGER) AS step, history_end + to_seconds(30 * i) AS ds,
        (epoch_us(history_end + to_seconds(30 * i)) - epoch_us(history_start))::DOUBLE
            / (epoch_us(history_end) - epoch_us(history_start)) AS t,
@@ -7,5 +7,5 @@ SELECT cm.*, CAST(i AS INTEGER) AS step, history_end + to_seconds(30 * i) AS ds,
        COALESCE(beta_ok AND history_end > history_start, false) AS usable,
        CASE WHEN yearly_seasonality THEN 20 ELSE 0 END AS w_off,
        CASE WHEN yearly_seasonality THEN 20 ELSE 0 END + CASE WHEN weekly_seasonality THEN 6 ELSE 0 END AS d_off
-FROM {{current_models}} cm, range(1, 121) r(i)
+FROM {{current_models}} cm, range(1, 28801) r(i)
 WHERE stage = 'offline'

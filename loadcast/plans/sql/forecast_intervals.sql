@@ -1,10 +1,4 @@
 -- 80% bounds around the usable next-hour forecasts, widening past the training span.
-WITH f AS (SELECT * FROM {{forecast_from_models}} WHERE status = 'ok'),
-h AS (SELECT ip, ds, t, mult, sigma_obs, len(delta) AS s,
-             CASE WHEN len(delta) > 0 THEN list_sum(list_transform(delta, lambda x: abs(x))) / len(delta) ELSE 0 END AS lam
-      FROM {{_offline_horizon}}),
-w AS (SELECT f.ip, f.ds, f.yhat,
-             1.2816 * h.mult * sqrt(h.sigma_obs * h.sigma_obs
-                 + 2 * h.s * h.lam * h.lam * pow(greatest(h.t - 1, 0), 3) / 3) AS width
-      FROM f JOIN h USING (ip, ds))
-SELECT ip, ds, yhat, yhat - width AS yhat_lower, yhat + width AS yhat_upper FROM w
+WITH f AS (SELECT ip, ds, trend_s * mult + yearly_s * mult + weekly_s * mult + daily_s * mult AS yhat, width
+           FROM {{_forecast_terms}} WHERE step <= 120 AND usable)
+SELECT ip, ds, yhat, yhat - width AS yhat_lower, yhat + width AS yhat_upper FROM f
