@@ -102,17 +102,20 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of runs in order of hash, id and place, those that repeat an earlier one."""
-    last = None
+    first = np.zeros((0, 3), np.int64)  # run, id and start of the first place of the run before
     for batch in batches:
-        run, known = batch.column("run").to_numpy(), batch.column("repeats").to_numpy(zero_copy_only=False)
+        known = batch.column("repeats").to_numpy(zero_copy_only=False)
         # A known repeat stands under a key of its own and never counts as a first place.
         compared = np.flatnonzero(~known)
+        places = np.column_stack([batch.column(c).to_numpy()[compared] for c in ("run", "id", "start")]).astype(np.int64)
+        places = np.concatenate([first, places])
         later = known.copy()
-        keys = run[compared]
-        if len(keys):
-            later[compared[1:]] = keys[1:] == keys[:-1]
-            later[compared[0]] = last is not None and keys[0] == last
-            last = keys[-1]
+        if len(places):
+            begins = np.ones(len(places), bool)
+            begins[1:] = places[1:, 0] != places[:-1, 0]
+            firsts = places[np.maximum.accumulate(np.where(begins, np.arange(len(places)), 0))]
+            later[compared] = (places != firsts).any(1)[len(first) :]  # a repeated row stands at the first place again
+            first = firsts[-1:]
         yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(later)) for c in ("id", "start", "stop")],
                                          ["id", "start", "stop"])
 
