@@ -50,8 +50,9 @@ def publish_models(spark: SparkSession, models: DataFrame, path: str, stage: str
 
 
 def read_current_published(spark: SparkSession, path: str) -> DataFrame:
-    """Latest published model per (ip, stage)."""
+    """Latest published model per (ip, stage); online models of one version are told apart by their cycle."""
     stored = spark.read.parquet(path)
     cols = [c for c in stored.columns if c not in ("ip", "stage")]
-    latest = stored.groupBy("ip", "stage").agg(F.max_by(F.struct(*cols), F.col("version_us")).alias("r"))
+    order = F.struct(*[c for c in ("version_us", "cycle") if c in cols])
+    latest = stored.groupBy("ip", "stage").agg(F.max_by(F.struct(*cols), order).alias("r"))
     return latest.select("ip", "stage", "r.*")

@@ -49,9 +49,10 @@ def offline_training_job(spark: SparkSession, data_dir: str, out_dir: str | None
     version = run_time or dt.datetime.now(dt.timezone.utc)
     fitted = fit.fit_series(_history(spark, data_dir), ["ip"]).select(*MODEL_COLUMNS, "changepoints_t")
     path = f"{root}/models"
-    stores.publish_models(spark, fitted, path, "offline", version)
-    stored = spark.read.parquet(path).where(F.col("version_us") == stores.batch_id_of(version))
-    return stored.select(*MODEL_COLUMNS)
+    checkpoint_root(spark)
+    fitted = fitted.checkpoint()  # stored and returned, fitted once
+    stores.publish_models(spark, fitted.where(F.col("status") == fit.OK), path, "offline", version)
+    return fitted.select(*MODEL_COLUMNS)
 
 
 def fit_with_changepoints(spark: SparkSession, data_dir: str, requested: int = config.DEFAULT_CHANGEPOINTS) -> DataFrame:
@@ -147,8 +148,8 @@ def backtest_holdout(spark: SparkSession, data_dir: str, holdout_seconds: int =
 def warm_start_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit each host on every closed retrain cycle's training set, with its stored model's settings.
 
-    The stored offline parameters only seed the solver; the optimum depends on
-    the training set alone.  Hosts without a current offline model get
+    The result depends on the training set and those settings alone, not on the
+    stored parameters.  Hosts without a current offline model get
     ``no_model``.
 
     The training sets come out of the whole replay (decoding, watermarks,
