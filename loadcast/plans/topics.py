@@ -4,39 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-import pandas as pd
-from pyspark.sql.functions import pandas_udf
-
-from loadcast.session import ship_package
 from loadcast.sources import topics
 from loadcast.sources.tables import read_table
 
 
-@pandas_udf(T.FloatType())
-def constant_one(v: pd.Series) -> float:
-    """The grouped aggregate of the legacy jobs: 1.0 for every group, whatever its rows."""
-    return 1.0
-
-
 def _numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.numbers(read_table(spark, data_dir, "flat_topics"))
 
 
-def list_concat(spark: SparkSession, data_dir: str, separator: str = ",") -> DataFrame:
-    """The numbers joined into one text in arrival (offset) order.
-
-    ``listagg ... WITHIN GROUP (ORDER BY kafka_offset)`` sorts inside the
-    aggregate, so no global sort of the topic is needed.
-    """
-    nums = _numbers(spark, data_dir)
-    sep = separator.replace("\\", "\\\\").replace("'", "\\'")
-    joined = F.expr(f"listagg(CAST(data AS STRING), '{sep}') WITHIN GROUP (ORDER BY kafka_offset)")
-    agg = nums.agg(joined.alias("joined"), F.count(F.lit(1)).alias("n"))
-    return agg.select(F.coalesce(F.col("joined"), F.lit("")).alias("joined"), "n")
-
-
 def keyed_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count of numbers per key ``data mod 4`` (non-negative)."""
     nums = _numbers(spark, data_dir)
@@ -47,10 +23,3 @@ def running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and count of the numbers."""
     nums = _numbers(spark, data_dir)
     return nums.agg(F.coalesce(F.sum("data"), F.lit(0)).cast("long").alias("total"), F.count(F.lit(1)).alias("n"))
-
-
-def grouped_constant_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A grouped pandas aggregate per topic that returns 1.0 for every group, whatever its rows."""
-    ship_package(spark)
-    msgs = read_table(spark, data_dir, "flat_topics").select("kafka_offset", "topic").distinct()
-    return msgs.groupBy("topic").agg(constant_one(F.col("kafka_offset")).alias("value"))
