@@ -16,8 +16,8 @@ T0 = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
 # a truncated one, null, empty and value-less dat, a spelling variant and a
 # redelivered copy.
 GOOD = ('{"dat":[{"endpoint":" 10.0.0.1 ","counter":"cpu.loadavg.1","step":30,"start":"5","end":1,'
-        '"comparsion":"7","values":[{"timestamp":1629168450,"value":0.1},{"timestamp":"1629168480","value":"0.2"},'
-        '{"timestamp":1629168510,"value":"NaN"},{"timestamp":"x","value":"-"}]}],"err":""}')
+        '"comparsion":"7","values":[{"timestamp":1629168450,"value":1.37},{"timestamp":"1629171125","value":"2.05"},'
+        '{"timestamp":1629175040,"value":"NaN"},{"timestamp":"x","value":"-"}]}],"err":""}')
 ROWS = [
     (1, 0, "relay", T0, GOOD),
     (1, 0, "relay", T0, GOOD),
@@ -48,9 +48,9 @@ def test_points_are_typed_strictly(envelopes):
     assert [r.point_pos for r in rows] == [0, 1, 2, 3]
     assert {r.ip for r in rows} == {"10.0.0.1"}
     assert rows[0].time_stamp == dt.datetime(2021, 8, 17, 10, 47, 30)
-    assert rows[1].time_stamp == dt.datetime(2021, 8, 17, 10, 48, 0)
+    assert rows[1].time_stamp == dt.datetime(2021, 8, 17, 11, 32, 5)
     assert rows[3].time_stamp is None
-    assert [r.metric for r in rows] == [0.1, 0.2, None, None]
+    assert [r.metric for r in rows] == [1.37, 2.05, None, None]
 
 
 def test_typed_fragment_reads_either_spelling(envelopes):
