@@ -10,7 +10,7 @@ a ridge regression.
 The work is split the way Spark scales it:
 
 1. per-series statistics (count, span, scale) with a native aggregation;
-2. changepoint positions from exact ranks (cumulative counts per distinct time);
+2. changepoint positions from exact ranks (cumulative counts per day, then per distinct time);
 3. series of at most ``SMALL_SERIES_ROWS`` rows are hash-partitioned by
    series, sorted within partitions and solved straight from their rows by
    ``mapInPandas``, holding at most one open series between batches; for the
@@ -85,15 +85,23 @@ def changepoint_ranks(stats: DataFrame, keys: list[str], requested) -> DataFrame
 def changepoint_times(points: DataFrame, stats: DataFrame, keys: list[str], requested) -> DataFrame:
     """Per series and j: the changepoint time and its position t on the scaled axis.
 
-    Ranks are found from cumulative counts over the distinct times of a series,
-    so repeated rows weigh as they should without sorting every row.
+    Ranks are found from cumulative counts, first over the days of a series and
+    then over the distinct times of the days that hold a changepoint, so no
+    window holds more than one day of a series.
     """
+    def ranked(ranks: DataFrame, counts: DataFrame, group: list[str], order: str, before) -> DataFrame:
+        w = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        spans = counts.select("*", (F.sum("_c").over(w) + before).alias("_end")).withColumn("_begin", F.col("_end") - F.col("_c"))
+        return ranks.join(spans, group).where((F.col("rank") >= F.col("_begin")) & (F.col("rank") < F.col("_end")))
+
     ranks = changepoint_ranks(stats, keys, requested)
-    counts = points.groupBy(*keys, "ds").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy("ds").rowsBetween(Window.unboundedPreceding, 0)
-    spans = counts.select(*keys, "ds", F.sum("_c").over(w).alias("_end"), "_c")
-    spans = spans.withColumn("_begin", F.col("_end") - F.col("_c"))
-    hit = ranks.join(spans, keys).where((F.col("rank") >= F.col("_begin")) & (F.col("rank") < F.col("_end")))
+    bent = stats.where(requested > 0) if not isinstance(requested, int) else stats
+    counts = (points.join(bent.select(*keys), keys, "left_semi").groupBy(*keys, "ds").agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn("_day", F.to_date("ds")))
+    days = counts.groupBy(*keys, "_day").agg(F.sum("_c").alias("_c"))
+    by_day = ranked(ranks, days, keys, "_day", F.lit(0)).select(*keys, "j", "rank", "_day", F.col("_begin").alias("_before"))
+    held = counts.join(by_day.select(*keys, "_day", "_before").distinct(), [*keys, "_day"])
+    hit = ranked(by_day.drop("_before"), held, [*keys, "_day"], "ds", F.col("_before"))
     with_t = hit.join(stats.select(*keys, "start", "last_ds"), keys)
     span = (time.ntz_micros(F.col("last_ds")) - time.ntz_micros(F.col("start"))).cast("double")
     t = (time.ntz_micros(F.col("ds")) - time.ntz_micros(F.col("start"))).cast("double") / span
@@ -642,9 +650,12 @@ def fit_series(points: DataFrame, keys: list[str], spec: DataFrame | None = None
                              F.lit(int(changepoints)).alias("n_changepoints"))
         requested = F.col("n_changepoints")
     fittable = stats.where(F.col("last_ds") > F.col("start"))
-    cp = changepoint_times(pts, fittable, keys, requested)
-    cp_arrays = cp.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("j", "t"))).alias("_cp"))
-    meta = fittable.join(cp_arrays, keys, "left").select(
+    if spec is None and not changepoints:
+        placed = fittable.withColumn("_cp", F.lit(None).cast("array<struct<j:int,t:double>>"))
+    else:
+        cp = changepoint_times(pts, fittable, keys, requested)
+        placed = fittable.join(cp.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("j", "t"))).alias("_cp")), keys, "left")
+    meta = placed.select(
         *keys, "n", "start", "last_ds", "y_scale", "yearly", "weekly", "daily",
         time.ntz_micros(F.col("start")).alias("start_us"),
         (time.ntz_micros(F.col("last_ds")) - time.ntz_micros(F.col("start"))).cast("double").alias("span_us"),

@@ -9,6 +9,7 @@ nothing is ever deleted.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,12 @@ def batch_id_of(instant: dt.datetime) -> int:
     return int(instant.timestamp() * 1_000_000)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace exactly the partitions ``df`` holds, leaving all others in place.
 
@@ -43,6 +50,44 @@ def read_forecasts(spark: SparkSession, path: str) -> DataFrame:
     return latest.select("ip", "ds", "r.*")
 
 
+def latest_batch_rows(batches: DataFrame) -> DataFrame:
+    """Per (ip, ds), the whole row of the greatest ``batch_id``, its nulls included."""
+    cols = [c for c in batches.columns if c not in ("ip", "ds")]
+    latest = batches.groupBy("ip", "ds").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
+    return latest.select("ip", "ds", "r.*")
+
+
+COMPACTIONS = "through BIGINT, folder STRING"
+
+
+def read_compacted(spark: SparkSession, batches: DataFrame, root: str) -> DataFrame:
+    """Current forecasts of an append-only table of batches, read through its newest compaction.
+
+    Of ``batches`` only those from the last compacted one on are read: that one
+    may have been written in part when it was compacted.
+    """
+    done = None
+    if exists(spark, f"{root}/log"):
+        done = spark.read.schema(COMPACTIONS).parquet(f"{root}/log").orderBy(F.desc("through"), "folder").first()
+    if done is None:
+        return latest_batch_rows(batches)
+    compacted = spark.read.schema(batches.schema).parquet(f"{root}/{done.folder}")
+    return latest_batch_rows(compacted.unionByName(batches.where(F.col("batch_id") >= done.through)))
+
+
+def compact_forecasts(spark: SparkSession, batches: DataFrame, root: str) -> None:
+    """Rewrite the current forecasts as one table of a row per (ip, ds).
+
+    The table goes to a folder of its own and counts only once the log names
+    it, so readers and an interrupted run fall back on the compaction before.
+    """
+    folder = f"rows-{uuid.uuid4().hex}"
+    read_compacted(spark, batches, root).write.parquet(f"{root}/{folder}")
+    through = spark.read.schema(batches.schema).parquet(f"{root}/{folder}").agg(F.max("batch_id").alias("through"))
+    (through.where(F.col("through").isNotNull()).select("through", F.lit(folder).alias("folder"))
+     .write.mode("append").parquet(f"{root}/log"))
+
+
 def publish_models(spark: SparkSession, models: DataFrame, path: str, stage: str, version) -> None:
     """Append model rows under (stage, version); a replay of the same version replaces it."""
     rows = models.withColumn("stage", F.lit(stage)).withColumn("version_us", F.lit(batch_id_of(version)).cast("long"))

@@ -128,6 +128,19 @@ def forecast_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
         "ip", "ds", "yhat", "yhat_lower", "yhat_upper", "source")
 
 
+def forecast_store_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite the versioned forecast table to one row per (ip, ds), that of its latest batch.
+
+    Readers then skip all superseded batches; later batches are merged when
+    reading, and by the next compaction.
+    """
+    root = out_dir or new_work_dir(spark, "forecast_compaction")
+    batches = read_table(spark, data_dir, "forecast_batches")
+    stores.compact_forecasts(spark, batches, root)
+    return stores.read_compacted(spark, batches, root).select(
+        "ip", "ds", "batch_id", "yhat", "yhat_lower", "yhat_upper", "written_at")
+
+
 def export_rows(offline: DataFrame) -> DataFrame:
     rows = forecasts_with_bounds(offline, config.ONLINE_PERIODS).where(F.col("status") == fc.OK)
     ds_ms = time.ntz_epoch_millis_as_utc(F.col("ds"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcast import config
@@ -17,6 +17,7 @@ from loadcast.functions import time
 from loadcast.operators import fit
 from loadcast.operators import forecast as fc
 from loadcast.operators import models as mdl
+from loadcast.operators import points as pts
 from loadcast.operators import stores
 from loadcast.plans.cycles import Replay
 from loadcast.operators import cycles as cyc
@@ -55,6 +56,26 @@ def offline_training_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return fitted.select(*MODEL_COLUMNS)
 
 
+def train_on_histories(spark: SparkSession, imported: DataFrame, streamed: DataFrame, models_path: str,
+                       run_time: dt.datetime | None = None) -> DataFrame:
+    """Fit and store one offline model per host from two history tables together, repeats included.
+
+    Every host of either table is reported; only fitted models are stored, so
+    a host that cannot be fitted keeps its earlier one.
+    """
+    checkpoint_root(spark)
+    rows = imported.select("ip", "ds", "y", F.lit(False).alias("streamed")).unionByName(
+        streamed.select("ip", "ds", "y", F.lit(True).alias("streamed")))
+    used = F.col("ds").isNotNull() & F.col("y").isNotNull()
+    counts = rows.groupBy("ip").agg(F.count(F.when(used, 1)).alias("n"),
+                                    F.count(F.when(used & F.col("streamed"), 1)).alias("n_streamed"))
+    fitted = fit.fit_series(rows, ["ip"]).where(F.col("status") == fit.OK).checkpoint()  # stored and returned
+    stores.publish_models(spark, fitted, models_path, "offline", run_time or dt.datetime.now(dt.timezone.utc))
+    return counts.join(fitted.drop("n"), "ip", "left").select(
+        "ip", F.coalesce("status", F.lit(fit.TOO_FEW)).alias("status"), "n", "n_streamed",
+        *[c for c in MODEL_COLUMNS if c not in ("ip", "status", "n")])
+
+
 def fit_with_changepoints(spark: SparkSession, data_dir: str, requested: int = config.DEFAULT_CHANGEPOINTS) -> DataFrame:
     """Every host's history with a 25-changepoint piecewise-linear trend under a Laplace prior."""
     return fit.fit_series(_history(spark, data_dir), ["ip"], changepoints=requested).select(
@@ -63,9 +84,9 @@ def fit_with_changepoints(spark: SparkSession, data_dir: str, requested: int = c
 
 def changepoint_locations(spark: SparkSession, data_dir: str, requested: int = config.DEFAULT_CHANGEPOINTS) -> DataFrame:
     """Each host's changepoints, evenly over the first 80% of its sorted history rows."""
-    pts = _history(spark, data_dir)
-    stats = fit.series_stats(pts, ["ip"])
-    return fit.changepoint_times(pts, stats, ["ip"], requested)
+    points = _history(spark, data_dir)
+    stats = fit.series_stats(points, ["ip"])
+    return fit.changepoint_times(points, stats, ["ip"], requested)
 
 
 def auto_seasonality(points: DataFrame, keys: list[str]) -> DataFrame:
@@ -75,8 +96,6 @@ def auto_seasonality(points: DataFrame, keys: list[str]) -> DataFrame:
     ordering a whole series: each distinct time looks up the next one inside
     its day block, and block boundaries are stitched with the block extremes.
     """
-    from pyspark.sql import Window
-
     stats = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_points"), F.min("ds").alias("_first"),
                                       F.max("ds").alias("_last"))
     times = points.select(*keys, "ds").distinct().withColumn("_us", time.ntz_micros(F.col("ds")))
@@ -118,20 +137,20 @@ def predict_fitted(fitted: DataFrame, periods: int, step_seconds: int, flags: Da
 
 def auto_seasonality_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default models (automatic seasonalities, 25 changepoints) and a day of minute forecasts."""
-    pts = _history(spark, data_dir)
-    choice = auto_seasonality(pts, ["ip"]).select("ip", "yearly", "weekly", "daily",
+    points = _history(spark, data_dir)
+    choice = auto_seasonality(points, ["ip"]).select("ip", "yearly", "weekly", "daily",
                                                   F.lit(config.DEFAULT_CHANGEPOINTS).alias("n_changepoints"))
-    fitted = fit.fit_series(pts, ["ip"], spec=choice)
+    fitted = fit.fit_series(points, ["ip"], spec=choice)
     flags = choice.select("ip", *[F.col(n).alias(f"{n}_seasonality") for n in ("yearly", "weekly", "daily")])
     return predict_fitted(fitted, 1440, 60, flags).select("ip", "ds", "yhat")
 
 
 def backtest_holdout(spark: SparkSession, data_dir: str, holdout_seconds: int = 3600) -> DataFrame:
     """Hold out each host's last hour, fit on the rest, and score the held-out rows."""
-    pts = _history(spark, data_dir)
-    last = pts.groupBy("ip").agg(F.max("ds").alias("_last"))
+    points = _history(spark, data_dir)
+    last = points.groupBy("ip").agg(F.max("ds").alias("_last"))
     cut = F.timestamp_add("SECOND", F.lit(-holdout_seconds), F.col("_last"))
-    marked = pts.join(last, "ip").withColumn("_test", F.col("ds") > cut)
+    marked = points.join(last, "ip").withColumn("_test", F.col("ds") > cut)
     train = marked.where(~F.col("_test")).select("ip", "ds", "y")
     test = marked.where(F.col("_test")).select("ip", "ds", "y")
     fitted = fit.fit_series(train, ["ip"]).where(F.col("status") == fit.OK)
@@ -145,6 +164,42 @@ def backtest_holdout(spark: SparkSession, data_dir: str, holdout_seconds: int =
         F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
+def model_settings_choice(spark: SparkSession, data_dir: str, holdout_seconds: int = 3600) -> DataFrame:
+    """Score three model settings per host on its last hour, fitted on the rest, and mark the best.
+
+    ``offline`` has all seasonalities and no changepoints, ``online`` 25
+    changepoints, ``auto`` as many with the seasonalities that the fitted rows
+    support.  Of settings within a thousandth of the lowest error, the first wins.
+    """
+    checkpoint_root(spark)
+    streamed = pts.valued_points(read_table(spark, data_dir, "envelopes")).select("ip", F.col("time_stamp").alias("ds"), F.col("metric").alias("y"))
+    rows = _history(spark, data_dir).unionByName(streamed).checkpoint()  # feeds the fits and the scoring
+    last = rows.groupBy("ip").agg(F.max("ds").alias("_last"))
+    marked = rows.join(last, "ip").withColumn("_test", F.col("ds") > F.timestamp_add("SECOND", F.lit(-holdout_seconds), F.col("_last")))
+    train, test = (marked.where(part).select("ip", "ds", "y") for part in (~F.col("_test"), F.col("_test")))
+
+    def setting(rank: int, name: str, flags: list, changepoints: int):
+        return F.struct(F.lit(rank).alias("rank"), F.lit(name).alias("setting"), F.lit(changepoints).alias("n_changepoints"),
+                        *[flag.alias(s) for flag, s in zip(flags, ("yearly", "weekly", "daily"))])
+
+    on, chosen = [F.lit(True)] * 3, [F.coalesce(F.col(s), F.lit(False)) for s in ("yearly", "weekly", "daily")]
+    spec = auto_seasonality(train, ["ip"]).select("ip", F.inline(F.array(
+        setting(1, "offline", on, 0), setting(2, "online", on, config.DEFAULT_CHANGEPOINTS),
+        setting(3, "auto", chosen, config.DEFAULT_CHANGEPOINTS)))).checkpoint()
+    repeated = train.select("*", F.explode(F.array(*[F.lit(s) for s in ("offline", "online", "auto")])).alias("setting"))
+    fitted = fit.fit_series(repeated, ["ip", "setting"], spec=spec).where(F.col("status") == fit.OK)
+    models = fitted.join(spec, ["ip", "setting"]).select(
+        "ip", "setting", "rank", "n", F.col("start").alias("history_start"), F.col("last_ds").alias("history_end"),
+        "k", "m", "delta", "beta", "changepoints_t", "y_scale", *[F.col(s).alias(f"{s}_seasonality") for s in ("yearly", "weekly", "daily")])
+    error = F.col("y") - F.col("yhat")
+    scores = fc.predict_prepared(test.join(fc.prepare_models(models, F.lit(True)), "ip")).groupBy("ip", "setting", "rank").agg(
+        F.first("n").alias("n_train"), F.count(F.lit(1)).alias("n_test"), F.sqrt(F.avg(error * error)).alias("rmse"))
+    host = Window.partitionBy("ip")
+    good = scores.withColumn("_good", F.col("rmse") <= F.min("rmse").over(host) * 1.001)
+    return good.select("ip", "setting", "n_train", "n_test", "rmse",
+                       (F.col("rank") == F.min(F.when(F.col("_good"), F.col("rank"))).over(host)).alias("best"))
+
+
 def warm_start_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit each host on every closed retrain cycle's training set, with its stored model's settings.
 

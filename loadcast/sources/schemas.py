@@ -100,10 +100,21 @@ FORECAST_JSON = T.StructType([
     T.StructField("yhat_upper", T.DoubleType()),
 ])
 
+FORECAST_BATCHES = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("ip", T.StringType()),
+    T.StructField("ds", T.TimestampNTZType()),
+    T.StructField("yhat", T.DoubleType()),
+    T.StructField("yhat_lower", T.DoubleType()),
+    T.StructField("yhat_upper", T.DoubleType()),
+    T.StructField("written_at", T.TimestampType()),
+])
+
 TABLES = {
     "envelopes": ENVELOPES,
     "flat_topics": FLAT_TOPICS,
     "history_lines": HISTORY_LINES,
     "model_snapshots": MODEL_SNAPSHOTS,
     "forecast_store": FORECAST_STORE,
+    "forecast_batches": FORECAST_BATCHES,
 }

@@ -70,6 +70,13 @@ def test_fixed_sigma_fit_is_the_ridge_solution(series):
     assert got["zeros"].status == "ok" and got["zeros"].yhat_next == pytest.approx(0.0, abs=1e-12)
 
 
+def test_a_long_series_is_fitted_from_all_its_rows(spark):
+    ds, y = planted(n=5000, step_s=60)
+    rows = spark.createDataFrame([("h", d, float(v)) for d, v in zip(ds, y)], "ip STRING, ds TIMESTAMP_NTZ, y DOUBLE").repartition(7)
+    got = fit.fit_series(rows, ["ip"], fixed_sigma=0.2).collect()[0]
+    assert got.n == 5000 and got.yhat_next == pytest.approx(ridge_forecast(ds, y, 0.2, 30), rel=1e-6)
+
+
 def test_estimated_sigma_recovers_the_planted_signal(series):
     got = {r.ip: r for r in fit.fit_series(series, ["ip"]).collect()}
     for host, seed in (("h1", 1), ("h2", 2)):
