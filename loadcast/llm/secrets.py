@@ -74,7 +74,11 @@ def ordinary_chance(text: str) -> float:
     """Chance that an ordinary identifier of this length changes its kind of character at least as often."""
     kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" for c in text if c.isalnum()]
     changes, n = sum(a != b for a, b in zip(kinds, kinds[1:])), max(len(kinds) - 1, 0)
-    return sum(math.comb(n, k) * CHANGE_RATE**k * (1 - CHANGE_RATE) ** (n - k) for k in range(changes, n + 1))
+    # Binomial probabilities from their logarithms, so that a string of any length can be judged.
+    k = np.arange(1, n + 1)
+    steps = np.log((n - k + 1) / k * CHANGE_RATE / (1 - CHANGE_RATE))
+    logs = n * math.log(1 - CHANGE_RATE) + np.concatenate([[0.0], np.cumsum(steps)])
+    return float(np.exp(logs[changes:]).sum())
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:

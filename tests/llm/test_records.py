@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -135,3 +137,20 @@ def test_pipeline_of_no_documents(spark, work_dir):
     docs.write.parquet(f"{work_dir}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{work_dir}/benchmark.parquet")
     assert corpus_pipeline.run(spark, work_dir).collect() == []
+
+
+def test_strings_of_any_length_are_judged(spark):
+    rng = random.Random(5)
+    made_up = "".join(rng.choice(string.ascii_letters + string.digits) for _ in range(30_000))  # no real credential
+    texts = ["key " + made_up, "key " + made_up[:40], "word1" * 20_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.start, s.stop) for s in r.secrets] for r in secrets.scan(rows).collect()}
+    assert found == {0: [("random", 4, 30_004)], 1: [("random", 4, 44)], 2: []}
+
+
+@pytest.mark.parametrize("text", ["a1b2c3d4e5f6g7h8i9j0", "sessionHandler20240304", "abcdefghijklmnopqrst1"])
+def test_the_chance_of_an_ordinary_identifier_is_the_binomial_tail(text):
+    kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" for c in text]
+    changes, n, p = sum(a != b for a, b in zip(kinds, kinds[1:])), len(text) - 1, secrets.CHANGE_RATE
+    want = sum(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(changes, n + 1))
+    assert secrets.ordinary_chance(text) == pytest.approx(want, rel=1e-9)
