@@ -5,9 +5,10 @@ hexadecimal strings.  Any other long string of letters and digits is tested for
 randomness in the encoding that its characters suggest: a chi-squared test of
 an even use of the alphabet, a runs test about the alphabet's middle, and a
 test of the correlation between neighbours.  Strings that pass are reported if
-ordinary identifiers would hardly change between letters, capitals and digits
-so often at that length; a text's strings are judged together, so that the
-share of false reports is bounded.
+an ordinary identifier would hardly look like them: by how often it changes
+between letters, capitals and digits at that length, and by which letters
+follow one another, compared with an even use of the same encoding.  Each
+string is judged by itself, whatever else its text holds.
 """
 
 from __future__ import annotations
@@ -29,22 +30,41 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 KINDS = ("assign", "access", "hex", "random")
 
-ENCODINGS = ("0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
-             "0123456789abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
+ENCODINGS = ("0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "abcdefghijklmnopqrstuvwxyz234567",
+             "0123456789abcdefghijklmnopqrstuvwxyz", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+             "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
              "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
              "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_")
 RANDOM_LEVEL = 0.001    # a string is not random if a test gives it a lower probability
-FALSE_SHARE = 0.001     # of reported strings that may be ordinary identifiers
+FALSE_CHANCE = 0.001    # most that an ordinary identifier may have of being reported
 CHANGE_RATE = 0.12      # how often identifiers change between small letters, capitals and digits
 
+# How often each letter follows another in identifiers: a row for each letter before, a to z, and
+# a last one for none; every digit more is twice as often.
+FOLLOWING = np.exp2([[int(c) for c in row] for row in """
+24550240302655040656321230 63425211550621520442500050 61325105305421710436400020 62247310600411510344400120
+41452330100445132675022520 52335510700511610544500020 41217145501424410553410010 70117100501231610435300020
+32544340101547530355130303 51227110303111630160630000 41238231600424230253324020 62247100600511620045510030
+63127000500343560042410020 50565360402213530156430010 33451320202557340644534100 62226003400500540635400050
+20121010103603021332801000 60337230602243620555320030 30406114503311442057401020 50327105600220520543301041
+44435330400556250556000000 71218110500031310121010310 61225114701224510641001000 42526201500241260137030430
+33334210300444370256023132 50128110500221520032101234 54554443512444441456333301
+""".split()])
+FOLLOWING /= FOLLOWING.sum(1, keepdims=True)
+
 
 def _normal_tail(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
 
+def encoding(text: str) -> str | None:
+    """The smallest alphabet that has all characters of the string."""
+    return next((a for a in ENCODINGS if not set(text) - set(a)), None)
+
+
 def looks_random(text: str) -> bool:
     """Whether no test of the battery rejects that the string is random in its likeliest encoding."""
-    alphabet = next((a for a in ENCODINGS if not set(text) - set(a)), None)
+    alphabet = encoding(text)
     if alphabet is None:
         return False
     n, size = len(text), len(alphabet)
@@ -81,6 +101,32 @@ def ordinary_chance(text: str) -> float:
     return float(np.exp(logs[changes:]).sum())
 
 
+def random_evidence(text: str) -> float:
+    """Logarithm of how much likelier the characters are in a random string of this encoding than in an identifier.
+
+    Where small letters, capitals and digits stand is taken as given, so this adds to what their changes tell.
+    """
+    alphabet = encoding(text)
+    if alphabet is None:
+        return -math.inf
+    sizes = [sum(map(kind, alphabet)) for kind in (str.isdigit, str.isupper, str.islower)]
+    total, before = -math.log(len(ENCODINGS)), 26  # the encoding was chosen among these to suit the string
+    for c in text:
+        if c.isalpha():
+            letter = ord(c.lower()) - ord("a")
+            total -= math.log(FOLLOWING[before, letter] * sizes[1 if c.isupper() else 2])
+            before = letter
+        else:
+            total += math.log(10 / sizes[0]) if c.isdigit() else 0.0
+            before = 26
+    return total
+
+
+def is_ordinary(text: str) -> bool:
+    """Whether an identifier could well look like this; of all identifiers, at most ``FALSE_CHANCE`` are denied."""
+    return math.log(max(ordinary_chance(text), 5e-324)) - random_evidence(text) > math.log(FALSE_CHANCE)
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, by start and then kind; strings inside a pattern's match are not reported again."""
     found = []
@@ -89,15 +135,12 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    others = []
+    patterns = list(found)
     for m in CANDIDATE.finditer(text):
         word = m[0]
-        if any(map(str.isdigit, word)) and any(map(str.isalpha, word)) and not any(a < m.end() and m.start() < b for _, a, b in found):
-            others.append((ordinary_chance(word), m.span(), word))
-    # Benjamini and Hochberg's rule over the text's strings.
-    others.sort()
-    last = max((k for k, (chance, *_) in enumerate(others, 1) if chance <= FALSE_SHARE * k / len(others)), default=0)
-    found += [("random", *span) for _, span, word in others[:last] if looks_random(word)]
+        if (any(map(str.isdigit, word)) and any(map(str.isalpha, word)) and not any(a < m.end() and m.start() < b for _, a, b in patterns)
+                and not is_ordinary(word) and looks_random(word)):
+            found.append(("random", *m.span()))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 

@@ -89,6 +89,17 @@ def test_random_strings_are_told_from_identifiers():
     assert not any(kind == "random" for p in plain for kind, *_ in secrets.find_secrets(p))
 
 
+@pytest.mark.parametrize(("signs", "length"), [(string.ascii_lowercase + string.digits, 20), (string.ascii_uppercase + string.digits, 24),
+                                               (string.ascii_uppercase + "234567", 32)])
+def test_random_strings_of_one_case_are_found_among_many_identifiers(signs, length):
+    rng = random.Random(length)
+    names = " ".join(f"{a}_settings_{b}_handler{k}" for k, (a, b) in enumerate([("account", "page"), ("network", "storage")] * 50))
+    made_up = ["".join(rng.choices(signs, k=length)) for _ in range(200)]  # no real credentials
+    found = [secrets.find_secrets(f"{names} {s}") for s in made_up]
+    assert sum(f == [("random", len(names) + 1, len(names) + 1 + length)] for f in found) >= 185
+    assert secrets.find_secrets(names) == []
+
+
 @pytest.mark.parametrize("spread", [1, 40, 1 << 28])
 def test_nearest_vectors_equal_a_full_search(spark, monkeypatch, spread):
     monkeypatch.setattr(search, "SLAB_ROWS", 150)
