@@ -1,11 +1,14 @@
 """Removing passages that repeat across or within documents, by hashing runs of consecutive sentences.
 
-Sentences end at ``.``, ``!`` or ``?`` or a line's end, and long ones are cut
-every few words, so that runs stay short.  From every sentence, the shortest
-run forwards and the shortest run backwards with enough sentences and words is
-hashed.  The first place of each run (by id, then position) stays; in every
-other place its sentences go.  A repeated passage of twice ``RUN_WORDS`` words
-is thus found whole, wherever it stands.
+Sentences end at a full stop, exclamation or question mark of any script or at
+a line's end.  Long ones are cut before the words with the smallest hash of
+their surroundings, so the same words are cut alike wherever they stand.  In
+scripts without spaces every character is a word, of less length.  From every
+sentence, the shortest run forwards and the shortest run backwards with enough
+sentences and words is hashed.  The first place of each run (by id, then
+position) stays; in every other place its sentences go.  A repeated passage of
+twice ``RUN_WORDS`` words is thus found wherever it stands; where it begins or
+ends within a sentence, up to ``SENTENCE_WORDS`` words may stay at that end.
 """
 
 from __future__ import annotations
@@ -27,13 +30,58 @@ HELD_RUNS = 1 << 20  # runs that a task compares before it sends them on
 
 _STOPS = np.zeros(256, bool)
 _STOPS[[0x21, 0x2E, 0x3F]] = True
+# The marks of other scripts that end sentences or lines, as the numbers that their bytes make.
+_FAR_STOPS = np.array([int.from_bytes(c.encode(), "big") for c in "\u0589\u061F\u06D4\u0964\u0965\u104B\u1362\u1367\u17D4\u2026\u2028\u2029"
+                       "\u203C\u203D\u2047\u2048\u2049\u3002\uFF01\uFF0E\uFF1F\uFF61"])
+
+WORD = 4  # length of a word; a Chinese or Japanese character has half of it, a Thai, Lao, Burmese or Khmer one a quarter
+
+
+def split_words(chunk: tokens.Chunk) -> tuple[tokens.Words, np.ndarray]:
+    """Words of a chunk, where scripts without spaces have one for each character, and the length of each."""
+    data = chunk.data
+    if not (data >= 0xE0).any():
+        found = tokens.words(chunk)
+        return found, np.full(len(found.starts), WORD)
+    leads = np.flatnonzero((data & 0xC0) != 0x80)
+    a, b = data[leads].astype(np.int32), data[np.minimum(leads + 1, len(data) - 1)]
+    sizes = np.full(len(leads), WORD)
+    sizes[((a >= 0xE3) & (a <= 0xE9)) | ((a == 0xEF) & (b >= 0xBC) & (b <= 0xBE)) | ((a == 0xF0) & (b >= 0xA0) & (b <= 0xB3))] = WORD // 2
+    sizes[((a == 0xE0) & (b >= 0xB8) & (b <= 0xBB)) | ((a == 0xE1) & np.isin(b, [0x80, 0x81, 0x82, 0x9E, 0x9F]))] = WORD // 4
+    # Neighbouring characters get different kinds, so that each is a word.
+    kinds = np.where(sizes < WORD, 2 + np.arange(len(leads)) % 2, ~tokens.SPACES[data[leads]]).astype(np.uint8)
+    starts, ends, cuts = tokens.split_runs(np.repeat(kinds, np.diff(np.append(leads, len(data)))), chunk.bounds)
+    return tokens.Words(starts, ends, tokens.hash_ranges(data, starts, ends), cuts), sizes[np.searchsorted(leads, starts)]
+
+
+def _ends_sentence(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether the words that end at these places end with a mark that ends a sentence."""
+    stop = _STOPS[data[ends - 1]]
+    far = np.flatnonzero(data[ends - 1] >= 0x80)
+    if len(far):
+        last = [data[np.maximum(ends[far] - k, 0)].astype(np.int64) for k in (1, 2, 3)]
+        two = last[1] << 8 | last[0]
+        stop[far] = np.isin(np.where(last[1] >= 0xC0, two, last[2] << 16 | two), _FAR_STOPS)
+    return stop
+
+
+def _cut_long(begins: np.ndarray, hashes: np.ndarray) -> None:
+    """Let a sentence begin at the smallest hash of every ``SENTENCE_WORDS`` words in a row of a longer sentence."""
+    firsts = np.flatnonzero(begins)
+    sizes = np.diff(np.append(firsts, len(begins)))
+    left = np.repeat(firsts + sizes, sizes) - np.arange(len(begins))  # words from here to the sentence's end
+    at = np.flatnonzero((left >= SENTENCE_WORDS) & np.repeat(sizes > SENTENCE_WORDS, sizes))
+    least = at.copy()
+    for k in range(1, SENTENCE_WORDS):
+        least = np.where(hashes[at + k] <= hashes[least], at + k, least)
+    begins[least] = True
 
 
 def sentence_runs(chunk: tokens.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of sentences in a chunk: text number, first byte, end byte (both within the text) and hash."""
     data = tokens.LOWER[chunk.data]
     lower = tokens.Chunk(chunk.first, chunk.last, data, chunk.bounds)
-    found = tokens.words(lower)
+    found, sizes = split_words(lower)
     n = len(found.starts)
     if not n:
         none = np.zeros(0, np.int64)
@@ -41,16 +89,16 @@ def sentence_runs(chunk: tokens.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarr
     text = np.repeat(np.arange(len(chunk)), np.diff(found.cuts))
     lines = np.concatenate([[0], np.cumsum(data == 0x0A)])
     begins = np.ones(n, bool)  # whether a sentence begins at the word
-    begins[1:] = _STOPS[data[found.ends[:-1] - 1]] | (lines[found.starts[1:]] > lines[found.ends[:-1]]) | (text[1:] != text[:-1])
-    firsts = np.flatnonzero(begins)
-    begins |= (np.arange(n) - np.repeat(firsts, np.diff(np.append(firsts, n)))) % SENTENCE_WORDS == 0
+    begins[1:] = _ends_sentence(data, found.ends[:-1]) | (lines[found.starts[1:]] > lines[found.ends[:-1]]) | (text[1:] != text[:-1])
+    _cut_long(begins, found.hashes)
     edges = np.append(np.flatnonzero(begins), n)  # first word of every sentence, and the end
     place = np.arange(len(edges) - 1)
     of = text[edges[:-1]]
     low, high = np.searchsorted(of, of), np.searchsorted(of, of, "right")  # sentences of the same text
 
-    onward = np.maximum(np.searchsorted(edges, edges[:-1] + RUN_WORDS), place + RUN_SENTENCES)
-    back = np.minimum(np.searchsorted(edges, edges[1:] - RUN_WORDS, "right") - 1, place + 1 - RUN_SENTENCES)
+    length = np.concatenate([[0], np.cumsum(sizes)])[edges]  # of all words before
+    onward = np.maximum(np.searchsorted(length, length[:-1] + RUN_WORDS * WORD), place + RUN_SENTENCES)
+    back = np.minimum(np.searchsorted(length, length[1:] - RUN_WORDS * WORD, "right") - 1, place + 1 - RUN_SENTENCES)
     runs = np.concatenate([np.column_stack([place, onward])[onward <= high], np.column_stack([back, place + 1])[back >= low]])
     runs = np.unique(runs[:, 0] * (len(edges) + 1) + runs[:, 1])
     a, b = edges[runs // (len(edges) + 1)], edges[runs % (len(edges) + 1)]

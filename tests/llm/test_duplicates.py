@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 from llm_samples import ODD_TEXTS, prose
 from pyspark.sql import functions as F
 
-from loadcast.llm import components, decontaminate, simhash, spans
+from loadcast.llm import components, decontaminate, simhash, spans, tokens
 
 
 def plain_fingerprint(text):
@@ -85,6 +86,37 @@ def test_repeats_within_one_text_and_repeated_rows(make_docs):
     assert sorted(r.text.strip() for r in got) == sorted([text, prose(6), prose(6)])
 
 
+@pytest.mark.parametrize("shift", range(1, 12))
+def test_passages_without_sentence_ends_are_found_at_any_offset(make_docs, shift):
+    plain = lambda seed, n: prose(seed, sentences=60).replace(".", "").lower().split()[:n]
+    passage = plain(40, 50)
+    texts = [" ".join(plain(41, 30) + passage + plain(42, 30)), " ".join(plain(43, 30 + shift) + passage + plain(44, 30))]
+    got = {r.doc_id: r.text.split() for r in spans.remove_repeats(make_docs(texts)).collect()}
+    assert got[0] == texts[0].split()
+    assert got[1][: 30 + shift] == plain(43, 30 + shift) and got[1][-30:] == plain(44, 30)
+    assert len(got[1]) - 60 - shift <= 2 * spans.SENTENCE_WORDS
+
+
+@pytest.mark.parametrize(("first", "stop", "characters"), [(0x4E00, "。", 100), (0x3042, "", 100), (0x0E01, "", 200)])
+def test_passages_in_scripts_without_spaces_are_found(make_docs, first, stop, characters):
+    def signs(seed, n):  # characters in made-up order
+        rng = random.Random(seed)
+        return "".join(stop if stop and k % 9 == 8 else chr(first + rng.randrange(40)) for k in range(n))
+
+    passage = signs(1, characters)
+    texts = [signs(2, 70) + passage + signs(3, 50), signs(4, 75) + passage + signs(5, 50)]
+    got = {r.doc_id: r.text for r in spans.remove_repeats(make_docs(texts)).collect()}
+    assert got[0] == texts[0]
+    assert got[1].startswith(signs(4, 75)) and got[1].endswith(signs(5, 50))
+    assert len(got[1]) - 125 <= 2 * spans.SENTENCE_WORDS
+
+
+def test_sentences_end_at_the_marks_of_other_scripts():
+    data = np.frombuffer("ab؟ cd। ef… gé h. 字。".encode(), np.uint8)
+    found, _ = spans.split_words(tokens.Chunk(0, 1, data, np.array([0, len(data)])))
+    assert spans._ends_sentence(data, found.ends).tolist() == [True, True, True, False, True, False, True]
+
+
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
