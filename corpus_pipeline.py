@@ -24,10 +24,15 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def near_deduplicated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=3)
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first"))
-    return docs.join(firsts, docs["doc_id"].eqNullSafe(firsts["first"]), "left_semi")
+    """Keep one row of every group of near-duplicates: of those with the smallest id, the first; null ids come last."""
+    # Ids can repeat or be null, so every row gets a number, which is stored to stay the same when read again.
+    path = new_work_dir(spark, "numbered_documents")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(F.col(c) for c in docs.columns)).alias("doc")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    place = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), "row")
+    groups = simhash.near_duplicates(rows.select(place.alias("place"), "doc.text"), shingle=3, distance=3, id_col="place")
+    firsts = groups.where(F.col("place.row") == F.col("component_id.row")).select("place.row")
+    return rows.join(firsts, "row", "left_semi").select("doc.*")
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -143,6 +143,15 @@ def test_pipeline_stages_keep_clean_documents(spark, work_dir):
     assert sorted(r.doc_id for r in corpus_pipeline.run(spark, work_dir).collect()) == sorted(kept)
 
 
+def test_one_row_of_every_group_of_copies_stays(make_docs, spark, work_dir):
+    one, two, three, four = (prose(k, sentences=30) for k in range(4))
+    # Row 1 twice; a copy of the second text under the first one's id; a group with null ids only, beside another null id.
+    docs = make_docs([one, one, two, two, three, three, four], ids=[1, 1, 0, 1, None, None, None])
+    kept = corpus_pipeline.near_deduplicated(spark, docs, work_dir)
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(one, 1), (two, 0), (three, None), (four, None)])
+
+
 def test_pipeline_of_no_documents(spark, work_dir):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{work_dir}/documents.parquet")
