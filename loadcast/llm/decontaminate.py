@@ -67,23 +67,24 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, i
                 .groupBy("length", "passage").agg(F.collect_set("item").alias("items")))
     lengths = sorted(r.length for r in passages.select("length").distinct().collect())  # at most ``window`` numbers
 
-    # Lower case beyond ASCII may only make more texts agree here; the exact comparison follows.
     text, none = F.col(text_col), F.array().cast("array<string>")
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.xxhash64(text).alias("version"),
-                       F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(WORD)), none).alias("words"))
+                       F.coalesce(_exact_words(text), none).alias("words"))
     marked = winnow(rows.select("row", "id", "version", F.size("words").cast("long").alias("n_words"), "words"), lengths or [window])
-    wanted = (winnow(passages.select(F.transform("passage", F.lower).alias("words")), lengths or [window])
+    wanted = (winnow(passages.select(F.col("passage").alias("words")), lengths or [window])
               .select(F.explode("marks").alias("mark")).distinct().withColumn("met", F.lit(True)))
     path = new_work_dir(spark, "passage_candidates")
     (marked.select("row", "id", "version", "n_words", F.explode_outer("marks").alias("mark")).join(wanted, "mark", "left")
      .groupBy("row", "id", "version", "n_words").agg(F.coalesce(F.max("met"), F.lit(False)).alias("met")).write.parquet(path))
     counted = spark.read.parquet(path)
 
-    suspects = counted.where("met").select("id", "version").distinct()
+    # A text is known by its id, which can be null, and its hash.
+    same = F.col("id").eqNullSafe(F.col("met_id")) & F.col("version").eqNullSafe(F.col("met_version"))
+    suspects = counted.where("met").select(F.col("id").alias("met_id"), F.col("version").alias("met_version")).distinct()
     if suspects.count() <= BROADCAST_ROWS:
         suspects = F.broadcast(suspects)
     full = (docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
-            .join(suspects, ["id", "version"], "left_semi")
+            .join(suspects, same, "left_semi")
             .select("id", "version", _exact_words(F.col("text")).alias("words")))
     runs = F.concat(*(F.coalesce(_runs(F.col("words"), n, lambda x: x), F.array().cast("array<array<string>>"))
                       for n in lengths or [window]))
@@ -91,7 +92,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, i
                         .otherwise(F.array().cast("array<int>")) for n in lengths or [window]))
     hits = (full.select("id", "version", F.explode(F.arrays_zip(starts.alias("start"), runs.alias("passage"))).alias("at"))
             .select("id", "version", "at.start", "at.passage").join(passages, "passage")
-            .groupBy("id", "version").agg(
+            .groupBy(F.col("id").alias("met_id"), F.col("version").alias("met_version")).agg(
                 F.array_sort(F.collect_set(F.struct("start", "length"))).alias("spans"),
                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")))
     covered = F.aggregate(
@@ -100,7 +101,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, i
             F.greatest(seen.end, span.start + span.length).alias("end"),
             (seen.words + F.greatest(F.lit(0), span.start + span.length - F.greatest(seen.end, span.start))).alias("words")),
         lambda seen: seen.words)
-    return counted.join(hits, ["id", "version"], "left").select(
+    return counted.join(hits, same, "left").select(
         F.col("id").alias(id_col), "n_words", F.coalesce(covered, F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", none).alias("items"),
         F.coalesce("spans", F.array().cast("array<struct<start:int,length:int>>")).alias("spans"))

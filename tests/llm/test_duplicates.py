@@ -145,6 +145,15 @@ def test_contamination_equals_a_plain_search(make_docs, spark):
     assert got == {k: plain_contamination(t, items) for k, t in enumerate(texts)}
 
 
+def test_contamination_of_texts_without_id_and_in_greek_capitals(make_docs, spark):
+    items = [(1, prose(300, sentences=3)), (2, "ΟΔΟΣ ΝΟΜΟΣ ΛΟΓΟΣ")]
+    texts = [f"{prose(1)} {items[0][1]}", prose(2), "ΟΔΟΣ.ΝΟΜΟΣ.ΛΟΓΟΣ.ΑΒΓ"]  # a sigma's lower case depends on what follows
+    found = decontaminate.contamination(make_docs(texts, ids=[None, None, 3]), spark.createDataFrame(items, "item_id long, text string"))
+    want = [(i, *plain_contamination(t, items)) for i, t in zip([None, None, 3], texts)]
+    assert sorted(((r.doc_id, r.n_words, r.n_hit, list(r["items"])) for r in found.collect()), key=str) == sorted(want, key=str)
+    assert [w[2] > 0 for w in want] == [True, False, True]
+
+
 def test_contamination_with_empty_tables(make_docs, spark):
     docs, none = make_docs(["Kalo mi", None]), spark.createDataFrame([], "item_id long, text string")
     assert [(r.n_words, r.n_hit) for r in decontaminate.contamination(docs, none).orderBy("doc_id").collect()] == [(2, 0), (0, 0)]
