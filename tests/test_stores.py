@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loadcast.operators import stores
 from loadcast.sources import schemas
 
-from conftest import as_rows
+from comparison import as_rows
 
 
 def made_up_batches(spark):
