@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.llm import decontaminate, language, maxent, pieces, quality, search, secrets, simhash, spans, warc
+from loadcast.llm import (decontaminate, language, lexical, manifest, maxent, pieces, quality, search, secrets, simhash, spans,
+                          token_files, warc)
 from loadcast.session import new_work_dir, table_path
 
 
@@ -101,3 +102,32 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     words = vocabulary()
     decoded = pieces.decode(pieces.encode(_table(spark, data_dir, "documents"), words), words)
     return decoded.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens", "text")
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A manifest of all documents by language, and whether each document still fits it after a seventh of them was altered."""
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    digest = lambda n_chars: manifest.record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    rows = (_table(spark, data_dir, "documents").withColumn("leaf", digest(F.col("n_chars")))
+            .select("doc_id", "lang", "leaf", F.when(changed, digest(F.col("n_chars") + 1)).otherwise(F.col("leaf")).alias("now")))
+    proofs = manifest.prove(rows, "leaf", group="lang", order=["doc_id"])
+    others = F.array_join(F.transform("siblings", lambda s: F.concat(s.before, s.after)), "")
+    return (proofs.withColumn("folded_root", manifest.fold(F.col("row.now"), F.col("siblings")))
+            .select("row.doc_id", "row.leaf", "subroot", "root", F.sha2(others, 256).alias("proof_sha256"), "folded_root",
+                    (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share the most telling words with each benchmark item."""
+    return lexical.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=50)
+
+
+def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents written as token files and read back, with where each document stands and a checksum of its ids."""
+    docs = _table(spark, data_dir, "documents")
+    path = new_work_dir(spark, "token_files")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        token_files.write_sequences(docs, f"{path}/files", file.read(), end_id=2)
+    # Read once: the list of documents gives both the documents and the sizes of the files.
+    token_files.read_documents(spark, f"{path}/files", docs.schema["doc_id"].dataType.simpleString()).write.parquet(f"{path}/documents")
+    return token_files.with_starts(spark.read.parquet(f"{path}/documents")).select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32")
