@@ -2,7 +2,7 @@
 
 Every file is one Arrow stream with one batch.  A row is a sequence:
 
-* ``ids``, a fixed-size list of unsigned 32-bit ids;
+* ``ids``, a fixed-size list of unsigned ids, of 16 bits if the vocabulary allows and else of 32;
 * ``mask``, a fixed-size list that is 1 for ids and 0 for the padding after the file's last document;
 * ``documents``, the ids of the documents that begin in the sequence, and where.
 
@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import re
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -47,18 +46,26 @@ class Encoder:
 
         self.model = Tokenizer.from_str(definition)
         self.model.encode_special_tokens = True  # their names in a text are ordinary text
+        self.kind = np.uint16 if self.model.get_vocab_size() <= 1 << 16 else np.uint32
+        self.sizes = np.zeros(self.model.get_vocab_size(), np.int64)  # bytes of each id: its name has a character for each
+        for name, k in self.model.get_vocab().items():
+            self.sizes[k] = len(name)
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as 32-bit numbers."""
+        """The ids of each text as numbers of the vocabulary's ``kind``."""
         split = list(map(WORD.findall, texts))
         new = list(set().union(*split).difference(self.known))
         if len(self.known) + len(new) > HELD_WORDS:
             self.known.clear()
             new = list(set().union(*split))
-        # One by one on this thread: Spark already runs a task on every core.
-        for word, found in zip(new, map(lambda w: self.model.encode(w, add_special_tokens=False).ids, new)):
-            self.known[word] = array("I", found).tobytes()
+        if new:
+            found, = self.model.encode_batch_fast([new], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found.ids, self.kind)
+            # The bytes of the ids add up to those of the words, which tells where each word's ids end.
+            words = np.cumsum([0, *(len(w.encode()) for w in new)])
+            cuts = np.searchsorted(np.cumsum(self.sizes[ids]), words, "right") * ids.itemsize
+            self.known.update(zip(new, map(ids.tobytes().__getitem__, map(slice, cuts.tolist(), cuts[1:].tolist()))))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
@@ -71,7 +78,7 @@ def encoder(definition: str) -> Encoder:
 def stream(ids: np.ndarray, names: pa.Array, begins: np.ndarray, metadata: dict[str, str], sequence: int) -> bytes:
     """An Arrow stream, but for its last eight bytes, of documents that begin at these places among the ids."""
     rows = -(-len(ids) // sequence)
-    full, mask = np.zeros(rows * sequence, np.uint32), np.zeros(rows * sequence, np.uint8)
+    full, mask = np.zeros(rows * sequence, ids.dtype), np.zeros(rows * sequence, np.uint8)
     full[: len(ids)], mask[: len(ids)] = ids, 1
     documents = pa.StructArray.from_arrays([names, pa.array((begins % sequence).astype(np.int32))], ["id", "at"])
     cuts = np.searchsorted(begins, np.arange(rows + 1) * sequence).astype(np.int32)
@@ -97,17 +104,17 @@ def write_sequences(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(tokenizer)
-    end = np.array([end_id], np.uint32).tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, part, number = encoder(shared.value), TaskContext.get().partitionId(), 0
+        end = np.array([end_id], model.kind).tobytes()
         held: list[bytes] = []
         names: list[pa.Array] = []
         size = 0
 
         def file() -> pa.RecordBatch:
-            lengths = np.array([len(x) // 4 for x in held])
-            data = stream(np.frombuffer(b"".join(held), np.uint32), pa.concat_arrays(names), np.cumsum(lengths) - lengths,
+            lengths = np.array(list(map(len, held))) // len(end)
+            data = stream(np.frombuffer(b"".join(held), model.kind), pa.concat_arrays(names), np.cumsum(lengths) - lengths,
                           {"part": str(part), "file": str(number)}, sequence)
             return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["stream"])
 
@@ -117,7 +124,7 @@ def write_sequences(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_
                 found = [ids + end for ids in model.encode([t or "" for t in texts])]
                 held += found
                 names.append(batch.column("id")[chunk.first : chunk.last])
-                size += sum(map(len, found)) // 4
+                size += sum(map(len, found)) // len(end)
                 if size >= file_ids:
                     yield file()
                     held, names, size, number = [], [], 0, number + 1
@@ -164,8 +171,8 @@ def read_documents(spark: SparkSession, path: str, id_type: str = "long") -> Dat
                 inner = documents.flatten()
                 begins = inner.field("at").to_numpy() + np.repeat(np.arange(len(ids)), documents.value_lengths().to_numpy()) * ids.shape[1]
                 ends = np.append(begins[1:], np.count_nonzero(mask))
-                flat = ids.reshape(-1).astype("<u4", copy=False)
-                sums = [zlib.crc32(flat[a:b]) for a, b in zip(begins, ends)]
+                flat = ids.reshape(-1)
+                sums = [zlib.crc32(flat[a:b].astype("<u4")) for a, b in zip(begins, ends)]
                 number = lambda name: pa.array(np.full(len(begins), int(place[name])))
                 yield pa.RecordBatch.from_arrays([inner.field("id"), number(b"part"), number(b"file"), pa.array(begins), pa.array(ends - begins),
                                                   pa.array(sums, pa.int64())], ["id", "part", "file", "at", "n_tokens", "ids_crc32"])

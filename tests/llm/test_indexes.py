@@ -127,8 +127,9 @@ def test_words_give_the_ids_of_whole_texts(definition):
     texts = [prose(1), *("".join(rng.choices(signs, k=rng.randint(0, 30))) for _ in range(3000))]
     model = Tokenizer.from_str(definition)
     model.encode_special_tokens = True
-    got = token_files.Encoder(definition).encode(texts)
-    assert [np.frombuffer(g, np.uint32).tolist() for g in got] == [model.encode(t, add_special_tokens=False).ids for t in texts]
+    encoder = token_files.Encoder(definition)
+    got = encoder.encode(texts)
+    assert [np.frombuffer(g, encoder.kind).tolist() for g in got] == [model.encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def test_token_files_are_read_back(make_docs, spark, work_dir, definition):
