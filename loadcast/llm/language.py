@@ -21,7 +21,6 @@ from loadcast.llm import tokens
 from loadcast.session import ship_package
 
 GRAMS = 1 << 16       # places of the hashed n-gram table
-MAX_LANGUAGES = 3     # of one text
 STEPS = 6             # of expectation maximisation for each set of languages
 PENALTY = 2.0         # log-likelihood that a further language must add, times log(1 + words)
 UNDETERMINED = "und"
@@ -38,11 +37,15 @@ class Profiles:
     log_likelihood: np.ndarray
 
 
-def ngrams(data: np.ndarray) -> np.ndarray:
-    """Hashed n-gram of the four bytes that begin at each byte of lower-cased text."""
+def ngrams(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Hashed n-gram of the four bytes that begin at each byte of lower-cased texts; a text is followed by spaces."""
     wide = np.zeros(len(data) + 3, np.uint32)
     wide[: len(data)] = data
     code = wide[:-3] | wide[1:-2] << np.uint32(8) | wide[2:-1] << np.uint32(16) | wide[3:] << np.uint32(24)
+    for left in (1, 2, 3):  # bytes from here to the end of the text
+        at = bounds[1:][np.diff(bounds) >= left] - left
+        own = np.uint32((1 << 8 * left) - 1)
+        code[at] = code[at] & own | np.uint32(0x20202020) & ~own
     return (code * np.uint32(0x9E3779B1)) >> np.uint32(16)
 
 
@@ -57,7 +60,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         coded = batch.column("lang").dictionary_encode()
         for chunk in tokens.chunks(batch.column("text")):
-            grams = ngrams(_plain(chunk)).astype(np.int64)
+            grams = ngrams(_plain(chunk), chunk.bounds).astype(np.int64)
             code = np.repeat(coded.indices[chunk.first : chunk.last].to_numpy(), np.diff(chunk.bounds))
             for k in np.unique(code):
                 counts = np.bincount(grams[code == k], minlength=GRAMS)
@@ -99,23 +102,35 @@ def proportions(likelihood: np.ndarray, text: np.ndarray, cuts: np.ndarray, allo
 
 
 def infer(chunk: tokens.Chunk, profiles: Profiles) -> tuple[np.ndarray, np.ndarray]:
-    """Shares of the languages chosen for each text, and whether the text has words of letters."""
+    """Shares of the languages chosen for each text, and whether the text has words of letters.
+
+    A text gets one language more as long as its likelihood grows by more than the penalty.
+    """
     data = _plain(chunk)
     starts, _, cuts = tokens.split_runs((data != 0x20).view(np.uint8), chunk.bounds)
+    kinds, n = len(profiles.names), np.diff(cuts)
     if not len(starts):
-        return np.zeros((len(chunk), len(profiles.names))), np.zeros(len(chunk), bool)
-    by_word = np.add.reduceat(profiles.log_likelihood[ngrams(data)], starts, axis=0).astype(np.float64)
+        return np.zeros((len(chunk), kinds)), np.zeros(len(chunk), bool)
+    text = np.repeat(np.arange(len(chunk)), n)
+    # A word reaches to the next one of its text or to the text's end.
+    edges = np.column_stack([starts, np.minimum(np.append(starts[1:], len(data)), chunk.bounds[text + 1])]).reshape(-1)
+    by_gram = profiles.log_likelihood[np.append(ngrams(data, chunk.bounds), 0)]
+    by_word = np.add.reduceat(by_gram, edges, axis=0)[::2].astype(np.float64)
     likelihood = np.exp(by_word - by_word.max(1, keepdims=True))
-    text = np.repeat(np.arange(len(chunk)), np.diff(cuts))
-    every, _ = proportions(likelihood, text, cuts, np.ones((len(chunk), len(profiles.names))))
+    every, _ = proportions(likelihood, text, cuts, np.ones((len(chunk), kinds)))
     rank = np.argsort(np.argsort(-every, axis=1, kind="stable"), axis=1)
-    best, best_value = every, np.full(len(chunk), -np.inf)
-    for size in range(1, min(MAX_LANGUAGES, len(profiles.names)) + 1):
-        shares, value = proportions(likelihood, text, cuts, (rank < size).astype(float))
-        value -= PENALTY * size * np.log1p(np.diff(cuts))
-        better = value > best_value
-        best, best_value = np.where(better[:, None], shares, best), np.where(better, value, best_value)
-    return best, np.diff(cuts) > 0
+    best, best_value, going = every, np.full(len(chunk), -np.inf), np.flatnonzero(n)
+    for size in range(1, kinds + 1):
+        asked = np.isin(text, going)
+        own_cuts = np.concatenate([[0], np.cumsum(n[going])])
+        shares, value = proportions(likelihood[asked], np.repeat(np.arange(len(going)), n[going]), own_cuts, (rank[going] < size).astype(float))
+        value -= PENALTY * size * np.log1p(n[going])
+        better = value > best_value[going]
+        going = going[better]
+        best[going], best_value[going] = shares[better], value[better]
+        if not len(going):
+            break
+    return best, n > 0
 
 
 def predict_languages(docs: DataFrame, profiles: Profiles, id_col: str = "doc_id", text_col: str = "text",

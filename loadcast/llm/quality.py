@@ -42,8 +42,8 @@ def features(chunk: tokens.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     pair_text = text[:-1][text[:-1] == text[1:]]
     # A word that comes again at once, or after one mark, is the same pair whatever the word.
     repeated = np.zeros(len(single), bool)
-    repeated[1:] = single[1:] == single[:-1]
-    repeated[2:] |= single[2:] == single[:-2]
+    for back in (1, 2):
+        repeated[back:] |= (single[back:] == single[:-back]) & (text[back:] == text[:-back])
     again = np.flatnonzero(repeated & (KINDS[chunk.data[starts]] == 1))
     slots = np.concatenate([single, pair, np.zeros(len(again), np.uint64)]) % np.uint64(FEATURES)
     keys, n = np.unique((np.concatenate([text, pair_text, text[again]]).astype(np.uint64) << np.uint64(18)) | slots, return_counts=True)

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,22 +111,22 @@ def sentence_runs(chunk: tokens.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return text[a], found.starts[a] - base, stops - base, tokens.mix((sums[b] - sums[a]) * down[a])
 
 
-def _send(ids: pa.Array, rows: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    """Runs in order of hash, id and place; those that are not the first here are already known to repeat."""
-    number = np.asarray(ids.cast(pa.int64()))
-    order = np.lexsort((rows[:, 0], number, hashes))
-    hashes, number, rows = hashes[order], number[order], rows[order]
+def _send(ids: pa.Array, versions: np.ndarray, rows: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+    """Runs in order of hash, id, text and place; those that are not the first here are already known to repeat."""
+    number = pc.rank(ids, tiebreaker="dense").to_numpy().astype(np.int64)
+    order = np.lexsort((rows[:, 0], versions, number, hashes))
+    ids, hashes, number, versions, rows = ids.take(pa.array(order)), hashes[order], number[order], versions[order], rows[order]
     repeats = np.zeros(len(order), bool)
-    repeats[1:] = (hashes[1:] == hashes[:-1]) & ((number[1:] != number[:-1]) | (rows[1:, 0] != rows[:-1, 0]))
+    repeats[1:] = (hashes[1:] == hashes[:-1]) & ((number[1:] != number[:-1]) | (versions[1:] != versions[:-1]) | (rows[1:, 0] != rows[:-1, 0]))
     same = np.zeros(len(order), bool)  # the same place again: a repeated row
     same[1:] = (hashes[1:] == hashes[:-1]) & ~repeats[1:]
     # Known repeats need no comparison, so they are spread evenly.
-    keys = np.where(repeats, tokens.mix(number.astype(np.uint64) + rows[:, 0].astype(np.uint64)), hashes)
-    keep = ~same
+    keys = np.where(repeats, tokens.mix(versions.view(np.uint64) + rows[:, 0].astype(np.uint64)), hashes)
+    keep = pa.array(~same)
     return pa.RecordBatch.from_arrays(
-        [pa.array(keys[keep].view(np.int64)), pa.array(repeats[keep]), pa.array(number[keep]),
-         pa.array(rows[keep, 0].astype(np.int32)), pa.array(rows[keep, 1].astype(np.int32))],
-        ["run", "repeats", "id", "start", "stop"])
+        [c.filter(keep) for c in (pa.array(keys.view(np.int64)), pa.array(repeats), ids, pa.array(versions),
+                                  pa.array(rows[:, 0].astype(np.int32)), pa.array(rows[:, 1].astype(np.int32)))],
+        ["run", "repeats", "id", "version", "start", "stop"])
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,13 +134,14 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = 0
 
     def sent():
-        return _send(pa.concat_arrays([h[0] for h in held]), np.concatenate([h[1] for h in held]),
-                     np.concatenate([h[2] for h in held]))
+        ids, *rest = zip(*held)
+        return _send(pa.concat_arrays(ids), *map(np.concatenate, rest))
 
     for batch in batches:
         for chunk in tokens.chunks(batch.column("text")):
             text, start, stop, hashes = sentence_runs(chunk)
-            held.append((batch.column("id").take(pa.array(text + chunk.first)), np.column_stack([start, stop]), hashes))
+            place = pa.array(text + chunk.first)
+            held.append((batch.column("id").take(place), batch.column("version").take(place).to_numpy(), np.column_stack([start, stop]), hashes))
             size += len(text)
             if size >= HELD_RUNS:
                 yield sent()
@@ -150,12 +152,12 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of runs in order of hash, id and place, those that repeat an earlier one."""
-    first = np.zeros((0, 3), np.int64)  # run, id and start of the first place of the run before
+    first = np.zeros((0, 3), np.int64)  # run, text and start of the first place of the run before
     for batch in batches:
         known = batch.column("repeats").to_numpy(zero_copy_only=False)
         # A known repeat stands under a key of its own and never counts as a first place.
         compared = np.flatnonzero(~known)
-        places = np.column_stack([batch.column(c).to_numpy()[compared] for c in ("run", "id", "start")]).astype(np.int64)
+        places = np.column_stack([batch.column(c).to_numpy()[compared] for c in ("run", "version", "start")]).astype(np.int64)
         places = np.concatenate([first, places])
         later = known.copy()
         if len(places):
@@ -164,18 +166,24 @@ def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             firsts = places[np.maximum.accumulate(np.where(begins, np.arange(len(places)), 0))]
             later[compared] = (places != firsts).any(1)[len(first) :]  # a repeated row stands at the first place again
             first = firsts[-1:]
-        yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(later)) for c in ("id", "start", "stop")],
-                                         ["id", "start", "stop"])
+        yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(later)) for c in ("version", "start", "stop")],
+                                         ["version", "start", "stop"])
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Rows with ``version``, a hash of id and text that tells apart the texts of one id; null where the id is null."""
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    return rows.withColumn("version", F.when(F.col("id").isNotNull(), F.xxhash64("id", "text")))
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Byte ranges (``id``, ``start``, ``stop``) of runs of sentences that stand at an earlier place too."""
+    """Byte ranges (``version``, ``start``, ``stop``) of runs of sentences that stand at an earlier place too."""
     ship_package(docs.sparkSession)
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna()
+    rows = _texts(docs, id_col, text_col).dropna()
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (rows.mapInArrow(_runs, "run long, repeats boolean, id long, start int, stop int")
-            .repartition(partitions, "run").sortWithinPartitions("run", "id", "start")
-            .mapInArrow(_later, "id long, start int, stop int"))
+    return (rows.mapInArrow(_runs, f"run long, repeats boolean, id {rows.schema['id'].dataType.simpleString()}, version long, start int, stop int")
+            .repartition(partitions, "run").sortWithinPartitions("run", "id", "version", "start")
+            .mapInArrow(_later, "version long, start int, stop int"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,14 +209,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document without the sentences of passages that stand at an earlier place too.
 
-    Earlier means a smaller id, or the same document further up.  Returns the
-    id (a whole number), the remaining text and ``removed_bytes`` for each row.
-    Texts without repeated passages come back as they are, null and empty ones
-    too; rows with the same id count as one document, and rows with a null id
-    are never changed.
+    Earlier means a smaller id, or the same document further up; of different
+    texts with one id, either can be the earlier one.  Returns the id, the
+    remaining text and ``removed_bytes`` for each row.  Texts without repeated
+    passages come back as they are, null and empty ones too; rows that repeat
+    both id and text count as one place, and rows with a null id are never changed.
     """
-    spans = (repeated_spans(docs, id_col, text_col).groupBy("id")
+    spans = (repeated_spans(docs, id_col, text_col).groupBy("version")
              .agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans")))
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return (rows.join(spans, "id", "left").select("id", "text", "spans").mapInArrow(_cut, "id long, text string, removed_bytes long")
+    rows = _texts(docs, id_col, text_col)
+    kind = rows.schema["id"].dataType.simpleString()
+    return (rows.join(spans, "version", "left").select("id", "text", "spans").mapInArrow(_cut, f"id {kind}, text string, removed_bytes long")
             .select(F.col("id").alias(id_col), F.col("text").alias(text_col), "removed_bytes"))

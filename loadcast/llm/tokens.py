@@ -122,7 +122,9 @@ def words(chunk: Chunk) -> Words:
 
 
 def text_sums(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """Sum of ``values`` (one row per word) over each text; 0 for texts without words."""
-    totals = np.zeros((len(values) + 1, *values.shape[1:]), np.float64)
-    np.cumsum(values, axis=0, out=totals[1:])
-    return totals[cuts[1:]] - totals[cuts[:-1]]
+    """Sum of ``values`` (one row per word) over each text, whatever the texts beside it; 0 for texts without words."""
+    totals = np.zeros((len(cuts) - 1, *values.shape[1:]), np.float64)
+    filled = np.flatnonzero(np.diff(cuts))
+    if len(filled):
+        totals[filled] = np.add.reduceat(values, cuts[:-1][filled], axis=0, dtype=np.float64)
+    return totals

@@ -86,6 +86,18 @@ def test_repeats_within_one_text_and_repeated_rows(make_docs):
     assert sorted(r.text.strip() for r in got) == sorted([text, prose(6), prose(6)])
 
 
+@pytest.mark.parametrize("text_ids", [False, True])
+def test_texts_under_one_id_are_told_apart(make_docs, text_ids):
+    passage = prose(50, sentences=9)
+    texts = ["é" * 40 + " " + prose(51), f"{prose(52)} {passage}", f"{prose(53)} {passage} {prose(54)}", prose(55), f"{prose(56)} {passage}"]
+    docs = make_docs(texts, ids=[2, 2, 2, 1, 9])
+    if text_ids:
+        docs = docs.withColumn("doc_id", F.concat(F.lit("b"), "doc_id"))
+    got = sorted(" ".join(r.text.split()) for r in spans.remove_repeats(docs).collect())
+    one, other = f"{prose(53)} {prose(54)}", f"{prose(53)} {passage} {prose(54)}"
+    assert got in (sorted([*texts[:2], one, prose(55), prose(56)]), sorted([texts[0], prose(52), other, prose(55), prose(56)]))
+
+
 @pytest.mark.parametrize("shift", range(1, 12))
 def test_passages_without_sentence_ends_are_found_at_any_offset(make_docs, shift):
     plain = lambda seed, n: prose(seed, sentences=60).replace(".", "").lower().split()[:n]

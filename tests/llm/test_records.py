@@ -152,6 +152,15 @@ def test_one_row_of_every_group_of_copies_stays(make_docs, spark, work_dir):
     assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(one, 1), (two, 0), (three, None), (four, None)])
 
 
+def test_contaminated_rows_go_alone(make_docs, spark, work_dir):
+    passage = prose(500, sentences=4)
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{work_dir}/benchmark.parquet")
+    docs = make_docs([prose(1), prose(2), f"{prose(3)} {passage}", prose(4), f"{prose(5)} {passage}"], ids=[None, None, None, 7, 7])
+    kept = corpus_pipeline.decontaminated(spark, docs, work_dir)
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(prose(1), None), (prose(2), None), (prose(4), 7)])
+
+
 def test_pipeline_of_no_documents(spark, work_dir):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{work_dir}/documents.parquet")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -97,6 +98,32 @@ def test_languages_and_mixtures(make_docs):
         assert (got[k].lang_pred == "und") == (not lettered) and 0 <= got[k].score <= 1
 
 
+def test_four_languages_in_one_text(make_docs):
+    def words(first, seed, n):  # each made-up language has letters of its own
+        rng = random.Random(seed)
+        return " ".join("".join(chr(ord(first) + rng.randrange(6)) for _ in range(6)) for _ in range(n))
+
+    langs = "agms"
+    profiles = language.train(make_docs([words(x, k, 200) for x in langs for k in range(5)], lang=[x for x in langs for _ in range(5)]))
+    text = " ".join(words(x, 9, 100) for x in langs)
+    row, = language.predict_languages(make_docs([text]), profiles).collect()
+    assert sorted(row.languages) == list(langs) and all(abs(share - 0.25) < 0.02 for share in row.languages.values())
+
+
+def test_scores_do_not_depend_on_neighbouring_rows(make_docs, spark):
+    rng = random.Random(8)
+    texts = [prose(k, "north" if k % 2 else "south", 1 + k % 3) for k in range(60)] + [" ".join(prose(k).split()[:1]) for k in range(60)]
+    texts += ["!!! kalo", "kalo kalo", "lo kalo", " -- ta", *ODD_TEXTS]
+    docs = make_docs(texts, lang=["north" if k % 2 else "south" for k in range(60)] + [None] * (len(texts) - 60))
+    profiles = language.train(docs)
+    weights = quality.train(docs, spark.createDataFrame([(k, k % 2) for k in range(100)], "doc_id long, quality int"))
+    alone = docs.repartition(len(texts), "doc_id")  # most texts in a partition of their own
+    order = rng.sample(range(len(texts)), len(texts))
+    shuffled = make_docs([texts[k] for k in order], ids=order).coalesce(1)
+    for score in (lambda d: language.predict_languages(d, profiles), lambda d: quality.quality_scores(d, weights)):
+        assert {r[0]: r for r in score(alone).collect()} == {r[0]: r for r in score(shuffled).collect()}
+
+
 def test_languages_without_training(make_docs):
     docs = make_docs(["Kalo mi", None])
     assert [r.lang_pred for r in language.predict_languages(docs, language.train(docs)).collect()] == ["und", "und"]
