@@ -23,12 +23,16 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
 
 
-def near_deduplicated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row of every group of near-duplicates: of those with the smallest id, the first; null ids come last."""
-    # Ids can repeat or be null, so every row gets a number, which is stored to stay the same when read again.
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents (``doc``) with a number each: ids can repeat or be null.  Stored, so that numbers stay when read again."""
     path = new_work_dir(spark, "numbered_documents")
     docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(F.col(c) for c in docs.columns)).alias("doc")).write.parquet(path)
-    rows = spark.read.parquet(path)
+    return spark.read.parquet(path)
+
+
+def near_deduplicated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one row of every group of near-duplicates: of those with the smallest id, the first; null ids come last."""
+    rows = _numbered(spark, docs)
     place = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), "row")
     groups = simhash.near_duplicates(rows.select(place.alias("place"), "doc.text"), shingle=3, distance=3, id_col="place")
     firsts = groups.where(F.col("place.row") == F.col("component_id.row")).select("place.row")
@@ -36,10 +40,11 @@ def near_deduplicated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents without a ten-word passage of the benchmark."""
+    """Keep documents without a ten-word passage of the benchmark, whatever other rows have the same id."""
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
-    found = decontaminate.contamination(docs, benchmark).where("n_hit > 0").select(F.col("doc_id").alias("hit"))
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["hit"]), "left_anti")
+    rows = _numbered(spark, docs)
+    found = decontaminate.contamination(rows.select("row", "doc.text"), benchmark, id_col="row").where("n_hit > 0").select("row")
+    return rows.join(found, "row", "left_anti").select("doc.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
