@@ -11,23 +11,24 @@ The work is split the way Spark scales it:
 
 1. per-series statistics (count, span, scale) with a native aggregation;
 2. changepoint positions from exact ranks (cumulative counts per day, then per distinct time);
-3. series of at most ``SMALL_SERIES_ROWS`` rows are hash-partitioned by
-   series, sorted within partitions and solved straight from their rows by
-   ``mapInPandas``, holding at most one open series between batches; for the
-   others ``mapInPandas`` turns rows into partial sufficient statistics
-   (``X'X``, ``X'y``, ``y'y``) per series and partition: rows are never
-   gathered per series;
-4. partials are summed in two stages (series x bucket, then series) so that a
-   series spread over every partition still meets in small groups;
-5. ``mapInPandas`` over series-partitioned statistics solves each series' small system: a closed form for the
-   ridge part, a fixed-point equation for sigma, and coordinate descent for
-   the Laplace prior on ``delta``.
+3. history of any length: ``mapInPandas`` turns rows into partial sufficient
+   statistics (``X'X``, ``X'y``, ``y'y``) per series and partition, so rows are
+   never gathered per series.  Partials are summed in two stages (series x
+   bucket, then series), each as a stream sorted by series that holds one series
+   at a time;
+4. many short series, such as the training sets of retrain cycles, are sorted by
+   series and solved straight from their rows (``short_series``), which moves less
+   data than their statistics would;
+5. each series' small system is solved in place: a closed form for the ridge
+   part, a fixed-point equation for sigma, and an active-set search for the
+   Laplace prior on ``delta``.  Both searches can start from a stored model.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -41,9 +42,7 @@ from loadcast.functions import time
 
 OK, TOO_FEW = "ok", "too_few_points"
 PARTIAL_BUCKETS = 64
-# Series up to this many rows are fitted from their raw rows in one group;
-# longer ones through partial sufficient statistics.
-SMALL_SERIES_ROWS = 4096
+HELD_SERIES = 256  # series whose statistics a task adds up before it sends them on
 US_PER_DAY = 86_400.0 * 1_000_000
 
 
@@ -146,6 +145,7 @@ META_FIELDS = [
     T.StructField("y_scale", T.DoubleType()), T.StructField("yearly", T.BooleanType()),
     T.StructField("weekly", T.BooleanType()), T.StructField("daily", T.BooleanType()),
     T.StructField("cps", T.ArrayType(T.DoubleType())),
+    T.StructField("start_sigma", T.DoubleType()), T.StructField("start_delta", T.ArrayType(T.DoubleType())),
 ]
 
 
@@ -232,6 +232,12 @@ def _partial_gram_fn(keys: list[str], buckets: int):
         ctx = TaskContext.get()
         bucket = (ctx.partitionId() if ctx is not None else 0) % buckets
         acc: dict[tuple, list] = {}
+
+        def partials() -> pd.DataFrame:
+            rows = [[*key, *meta, bucket, n, xtx.ravel(), xty, yty] for key, (xtx, xty, yty, n, meta) in acc.items()]
+            acc.clear()
+            return pd.DataFrame(rows, columns=keys + META_NAMES + ["bucket", "n", "xtx", "xty", "yty"])
+
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -253,35 +259,37 @@ def _partial_gram_fn(keys: list[str], buckets: int):
                     a[3] += n
                 else:
                     acc[key] = [xtx, xty, yty, n, [first[c] for c in META_NAMES]]
-        rows = []
-        for key, (xtx, xty, yty, n, meta) in acc.items():
-            rows.append(list(key) + list(meta) + [bucket, n, xtx.ravel().tolist(), xty.tolist(), yty])
-        yield pd.DataFrame(rows, columns=keys + META_NAMES + ["bucket", "n", "xtx", "xty", "yty"])
+                    if len(acc) == HELD_SERIES:
+                        yield partials()
+        yield partials()
     return fn
 
 
-def _sum_groups(pdf: pd.DataFrame, keys: list[str]):
-    """Sum partial statistics per series inside one pandas frame."""
-    xtx_col, xty_col = pdf["xtx"].to_numpy(), pdf["xty"].to_numpy()
-    yty_col, n_col = pdf["yty"].to_numpy(np.float64), pdf["n"].to_numpy(np.int64)
-    for key, idx in group_slices(pdf, keys):
-        xtx = np.asarray(xtx_col[idx[0]], dtype=np.float64).copy()
-        xty = np.asarray(xty_col[idx[0]], dtype=np.float64).copy()
-        for i in idx[1:]:
-            xtx += np.asarray(xtx_col[i], dtype=np.float64)
-            xty += np.asarray(xty_col[i], dtype=np.float64)
-        yield key, pdf.iloc[idx[0]], xtx, xty, float(yty_col[idx].sum()), int(n_col[idx].sum())
+def series_sums(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple]:
+    """(key, model spec, X'X, X'y, y'y, n) of each series, from partial sums that are sorted by series.
+
+    One series is held at a time, however many there are.
+    """
+    now = None
+    for pdf in batches:
+        meta_at = meta_rows(pdf)
+        columns = [pdf[c].to_numpy() for c in ("xtx", "xty", "yty", "n")]
+        for i, key in enumerate(zip(*(pdf[k] for k in keys))):
+            xtx, xty, yty, n = (c[i] for c in columns)
+            if now is not None and now[0] == key:
+                now = (key, now[1], now[2] + xtx, now[3] + xty, now[4] + yty, now[5] + n)
+                continue
+            if now is not None:
+                yield now
+            now = (key, meta_at(i), xtx, xty, yty, n)
+    if now is not None:
+        yield now
 
 
 def _combine_fn(keys: list[str]):
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if not b.empty]
-        if not frames:
-            return
-        rows = []
-        for key, first, xtx, xty, yty, n in _sum_groups(pd.concat(frames, ignore_index=True), keys):
-            rows.append(list(key) + [first[c] for c in META_NAMES] + [0, n, xtx.tolist(), xty.tolist(), yty])
-        yield pd.DataFrame(rows, columns=keys + META_NAMES + ["bucket", "n", "xtx", "xty", "yty"])
+        for key, meta, xtx, xty, yty, n in series_sums(batches, keys):
+            yield pd.DataFrame([[*key, *meta.values(), 0, n, xtx, xty, yty]], columns=keys + META_NAMES + ["bucket", "n", "xtx", "xty", "yty"])
     return fn
 
 
@@ -418,10 +426,46 @@ def _illinois(g, lo: float, hi: float, g_lo: float, g_hi: float, rtol: float = 1
     return x
 
 
+@dataclass
+class Start:
+    """Where the searches of a fit begin: the noise scale and rate changes of a stored model, and the steps taken since."""
+
+    sigma: float | None = None
+    delta: np.ndarray | None = None
+    steps: int = 0
+
+    @classmethod
+    def of(cls, row) -> Start:
+        sigma, delta = row["start_sigma"], row["start_delta"]
+        return cls(None if sigma is None or not sigma > 0 or math.isinf(sigma) else float(sigma),
+                   None if delta is None else np.asarray(delta, np.float64))
+
+
+def _secant(g, near: float, lo: float, hi: float, rtol: float = 1e-8, max_iter: int = 8) -> float | None:
+    """Root of ``g`` strictly between lo and hi, from a point near it; None if the steps leave the range or do not settle."""
+    if not lo < near < hi:
+        return None
+    g_near = g(near)
+    x = near + g_near  # ``g`` is the change that one update of sigma^2 makes
+    for _ in range(max_iter):
+        if not lo < x < hi:
+            return None
+        gx = g(x)
+        if gx == 0.0 or gx == g_near:
+            return x if gx == 0.0 else None
+        following = x - gx * (x - near) / (gx - g_near)
+        if abs(following - x) <= rtol * x:
+            return following
+        near, g_near, x = x, gx, following
+    return None
+
+
 def solve_map(xtx: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: int,
-              fixed_sigma: float | None) -> tuple[np.ndarray, float, float]:
+              fixed_sigma: float | None, start: Start | None = None) -> tuple[np.ndarray, float, float]:
     """Posterior mode of the parameters (and sigma unless fixed). Returns theta, sigma, RSS.
 
+    ``start`` changes how soon the mode is found, not the mode.
+
     For a given ``s = sigma^2`` the parameters solve a ridge problem (plus a
     lasso on ``delta``); sigma then satisfies ``s = f(RSS(s))`` with
     ``f(r) = (-n + sqrt(n^2 + 16 r)) / 8`` floored at the minimum sigma.  The
@@ -449,7 +493,8 @@ def solve_map(xtx: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: int,
         def rss_fast(s2):
             return float(yty - np.sum(c * c * (lam + 2.0 * s2) / (lam + s2) ** 2))
     else:
-        state = {"delta": np.zeros(n_cp)}
+        known = start is not None and start.delta is not None and len(start.delta) == n_cp and np.isfinite(start.delta).all()
+        state = {"delta": start.delta.copy() if known else np.zeros(n_cp)}
         h_rr0 = xtx[np.ix_(smooth, smooth)]
         h_rd = xtx[np.ix_(smooth, np.arange(2, 2 + n_cp))]
         h_dd = xtx[cp, cp]
@@ -472,20 +517,29 @@ def solve_map(xtx: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: int,
         def rss_fast(s2):
             return rss_of(theta_for(s2))
 
-    return _sigma_search(n, yty, theta_for, rss_fast, rss_of, fixed_sigma)
+    return _sigma_search(n, yty, theta_for, rss_fast, rss_of, fixed_sigma, start)
 
 
 def _sigma_search(n: int, yty: float, theta_for, rss_fast, rss_of,
-                  fixed_sigma: float | None) -> tuple[np.ndarray, float, float]:
-    """Solve ``s = f(RSS(s))`` for ``s = sigma^2`` (or use the fixed sigma); returns theta, sigma, RSS."""
+                  fixed_sigma: float | None, start: Start | None = None) -> tuple[np.ndarray, float, float]:
+    """Solve ``s = f(RSS(s))`` for ``s = sigma^2`` (or use the fixed sigma); returns theta, sigma, RSS.
+
+    A known sigma is improved step by step; the whole range is searched only if that leads nowhere.
+    """
+    start = start or Start()
     if fixed_sigma is not None:
         theta = theta_for(fixed_sigma ** 2)
         return theta, fixed_sigma, rss_of(theta)
 
     def g(s2):
+        start.steps += 1
         return sigma_update(n, rss_fast(s2)) - s2
 
     lo, hi = config.SIGMA_FLOOR ** 2, max(sigma_update(n, yty), config.SIGMA_FLOOR ** 2)
+    s2 = None if start.sigma is None else _secant(g, start.sigma ** 2, lo, hi)
+    if s2 is not None:
+        theta = theta_for(s2)
+        return theta, math.sqrt(s2), rss_of(theta)
     g_lo = g(lo)
     if g_lo <= 0.0:
         s2 = lo
@@ -496,7 +550,8 @@ def _sigma_search(n: int, yty: float, theta_for, rss_fast, rss_of,
     return theta, math.sqrt(s2), rss_of(theta)
 
 
-def solve_map_dual(x: np.ndarray, ys: np.ndarray, fixed_sigma: float | None) -> tuple[np.ndarray, float, float]:
+def solve_map_dual(x: np.ndarray, ys: np.ndarray, fixed_sigma: float | None,
+                   start: Start | None = None) -> tuple[np.ndarray, float, float]:
     """The same posterior mode as ``solve_map`` without changepoints, for fewer rows than parameters.
 
     With ``D`` the inverse prior variances, ``theta = D^-1 X' (X D^-1 X' + s I)^-1 y``
@@ -521,7 +576,7 @@ def solve_map_dual(x: np.ndarray, ys: np.ndarray, fixed_sigma: float | None) ->
         r = ys - x @ theta
         return float(r @ r)
 
-    return _sigma_search(n, yty, theta_for, rss_fast, rss_of, fixed_sigma)
+    return _sigma_search(n, yty, theta_for, rss_fast, rss_of, fixed_sigma, start)
 
 
 MODEL_FIELDS = [
@@ -529,7 +584,7 @@ MODEL_FIELDS = [
     T.StructField("k", T.DoubleType()), T.StructField("m", T.DoubleType()),
     T.StructField("sigma_obs", T.DoubleType()), T.StructField("delta", T.ArrayType(T.DoubleType())),
     T.StructField("beta", T.ArrayType(T.DoubleType())), T.StructField("fit_rmse", T.DoubleType()),
-    T.StructField("yhat_next", T.DoubleType()),
+    T.StructField("yhat_next", T.DoubleType()), T.StructField("steps", T.IntegerType()),
 ]
 
 
@@ -538,11 +593,12 @@ def solve_one(row, xtx: np.ndarray, xty: np.ndarray, yty: float, n: int,
     p = len(xty)
     xtx = xtx.reshape(p, p)
     cps = np.asarray(row["cps"] if row["cps"] is not None else [], dtype=np.float64)
-    theta, sigma, rss = solve_map(xtx, xty, yty, n, len(cps), fixed_sigma)
-    return finish_one(row, theta, sigma, rss, n, next_seconds)
+    start = Start.of(row)
+    theta, sigma, rss = solve_map(xtx, xty, yty, n, len(cps), fixed_sigma, start)
+    return finish_one(row, theta, sigma, rss, n, next_seconds, start.steps)
 
 
-def finish_one(row, theta: np.ndarray, sigma: float, rss: float, n: int, next_seconds: float) -> dict:
+def finish_one(row, theta: np.ndarray, sigma: float, rss: float, n: int, next_seconds: float, steps: int) -> dict:
     """Model row fields from a solved parameter vector."""
     cps = np.asarray(row["cps"] if row["cps"] is not None else [], dtype=np.float64)
     n_cp = len(cps)
@@ -556,6 +612,7 @@ def finish_one(row, theta: np.ndarray, sigma: float, rss: float, n: int, next_se
         "status": OK, "n": n, "k": float(theta[0]), "m": float(theta[1]), "sigma_obs": sigma,
         "delta": theta[2:2 + n_cp].tolist(), "beta": theta[2 + n_cp:].tolist(),
         "fit_rmse": ys * math.sqrt(max(rss, 0.0) / n), "yhat_next": float(x_next @ theta) * ys,
+        "steps": steps,
     }
 
 
@@ -563,14 +620,9 @@ def _solve_fn(keys: list[str], fixed_sigma: float | None, next_seconds: float):
     names = [f.name for f in MODEL_FIELDS]
 
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if not b.empty]
-        if not frames:
-            return
-        rows = []
-        for key, first, xtx, xty, yty, n in _sum_groups(pd.concat(frames, ignore_index=True), keys):
-            out = solve_one(first, xtx, xty, yty, n, fixed_sigma, next_seconds)
-            rows.append(list(key) + [out[c] for c in names])
-        yield pd.DataFrame(rows, columns=keys + names)
+        for key, meta, xtx, xty, yty, n in series_sums(batches, keys):
+            out = solve_one(meta, xtx, xty, yty, int(n), fixed_sigma, next_seconds)
+            yield pd.DataFrame([[*key, *(out[c] for c in names)]], columns=keys + names)
     return fn
 
 
@@ -597,8 +649,9 @@ def _solve_sorted_fn(keys: list[str], fixed_sigma: float | None, next_seconds: f
             x, ys = des
             no_changepoints = first["cps"] is None or len(first["cps"]) == 0
             if no_changepoints and x.shape[0] < x.shape[1]:
-                theta, sigma, rss = solve_map_dual(x, ys, fixed_sigma)
-                out = finish_one(first, theta, sigma, rss, len(ys), next_seconds)
+                start = Start.of(first)
+                theta, sigma, rss = solve_map_dual(x, ys, fixed_sigma, start)
+                out = finish_one(first, theta, sigma, rss, len(ys), next_seconds, start.steps)
             else:
                 out = solve_one(first, x.T @ x, x.T @ ys, float(ys @ ys), len(ys), fixed_sigma, next_seconds)
             out_rows.append(list(key) + [out[c] for c in names])
@@ -629,26 +682,32 @@ def _solve_sorted_fn(keys: list[str], fixed_sigma: float | None, next_seconds: f
 def fit_series(points: DataFrame, keys: list[str], spec: DataFrame | None = None, *,
                fixed_sigma: float | None = None, changepoints=0,
                seasonalities: tuple[bool, bool, bool] = (True, True, True),
-               next_seconds: float = config.STEP_SECONDS) -> DataFrame:
+               next_seconds: float = config.STEP_SECONDS, short_series: bool = False) -> DataFrame:
     """Fit one model per series of ``points`` (keys + ds, y; null rows dropped).
 
     ``spec`` optionally gives per-series ``yearly``, ``weekly``, ``daily`` and
     ``n_changepoints`` (requested); otherwise ``seasonalities`` and
-    ``changepoints`` apply to all.  Series with fewer than two distinct times
+    ``changepoints`` apply to all.  It may also hold ``start_sigma`` and
+    ``start_delta``, where the searches for the best fit begin.  ``short_series``
+    says that each series fits into a worker, so that all are fitted from their rows.  Series with fewer than two distinct times
     get status ``too_few_points`` and null parameters.
 
     Returns keys, status, n, start, last_ds, y_scale, k, m, sigma_obs, delta,
-    beta, fit_rmse, yhat_next and changepoints_t.
+    beta, fit_rmse, yhat_next, steps (of the search for sigma) and changepoints_t.
     """
     pts = points.where(F.col("ds").isNotNull() & F.col("y").isNotNull()).select(*keys, "ds", "y")
     stats = series_stats(pts, keys)
     if spec is not None:
-        stats = stats.join(spec.select(*keys, "yearly", "weekly", "daily", "n_changepoints"), keys)
+        starts = [c for c in ("start_sigma", "start_delta") if c in spec.columns]
+        stats = stats.join(spec.select(*keys, "yearly", "weekly", "daily", "n_changepoints", *starts), keys)
         requested = F.col("n_changepoints")
     else:
         stats = stats.select("*", *[F.lit(v).alias(name) for v, name in zip(seasonalities, ("yearly", "weekly", "daily"))],
                              F.lit(int(changepoints)).alias("n_changepoints"))
         requested = F.col("n_changepoints")
+    for field in META_FIELDS[-2:]:
+        if field.name not in stats.columns:
+            stats = stats.withColumn(field.name, F.lit(None).cast(field.dataType))
     fittable = stats.where(F.col("last_ds") > F.col("start"))
     if spec is None and not changepoints:
         placed = fittable.withColumn("_cp", F.lit(None).cast("array<struct<j:int,t:double>>"))
@@ -656,44 +715,36 @@ def fit_series(points: DataFrame, keys: list[str], spec: DataFrame | None = None
         cp = changepoint_times(pts, fittable, keys, requested)
         placed = fittable.join(cp.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("j", "t"))).alias("_cp")), keys, "left")
     meta = placed.select(
-        *keys, "n", "start", "last_ds", "y_scale", "yearly", "weekly", "daily",
+        *keys, "n", "start", "last_ds", "y_scale", "yearly", "weekly", "daily", "start_sigma", "start_delta",
         time.ntz_micros(F.col("start")).alias("start_us"),
         (time.ntz_micros(F.col("last_ds")) - time.ntz_micros(F.col("start"))).cast("double").alias("span_us"),
         F.coalesce(F.transform("_cp", lambda x: x["t"]), F.array().cast("array<double>")).alias("cps"))
-    rows = pts.join(meta.select(*keys, F.col("n").alias("_n"), "start_us", "span_us", "y_scale", "yearly", "weekly",
-                                "daily", "cps"), keys) \
-        .select(*keys, time.ntz_micros(F.col("ds")).alias("ds_us"), "y", "start_us", "span_us", "y_scale",
-                "yearly", "weekly", "daily", "cps", "_n")
+    rows = pts.join(meta.select(*keys, *META_NAMES), keys).select(*keys, time.ntz_micros(F.col("ds")).alias("ds_us"), "y", *META_NAMES)
     key_fields = [f for f in rows.schema.fields if f.name in keys]
     solve_schema = T.StructType(key_fields + MODEL_FIELDS)
     ship_package(points.sparkSession)
     # An explicit partition count keeps the adaptive planner from packing
     # these CPU-heavy Python stages into a single task.
     parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Small series are solved from their raw rows, streamed in key order.  The
-    # exchange is on a hash of the keys: a repartition on the keys themselves
-    # would be dropped as redundant after the join on them, leaving the
-    # planner free to coalesce that join's output into one task.
-    small = rows.where(F.col("_n") <= SMALL_SERIES_ROWS).drop("_n")
-    solved_small = small.repartition(parts, F.xxhash64(*keys)).sortWithinPartitions(*keys).mapInPandas(
-        _solve_sorted_fn(keys, fixed_sigma, next_seconds), solve_schema)
-    # Larger series are reduced to partial sufficient statistics inside each
-    # partition, then summed in two stages ((series, bucket), then series) so
-    # that a series present in every partition is combined by many tasks.
-    large = rows.where(F.col("_n") > SMALL_SERIES_ROWS).drop("_n")
-    partial_schema = _partial_schema(key_fields)
-    partials = large.mapInPandas(_partial_gram_fn(keys, PARTIAL_BUCKETS), partial_schema)
-    combined = partials.repartition(parts, *keys, "bucket").mapInPandas(_combine_fn(keys), partial_schema)
-    solved_large = combined.repartition(parts, *keys).mapInPandas(
-        _solve_fn(keys, fixed_sigma, next_seconds), solve_schema)
-    solved = solved_small.unionByName(solved_large)
+    if short_series:
+        # The exchange is on a hash of the keys: a repartition on the keys
+        # themselves would be dropped as redundant after the join on them,
+        # leaving the planner free to coalesce that join's output into one task.
+        solved = rows.repartition(parts, F.xxhash64(*keys)).sortWithinPartitions(*keys).mapInPandas(
+            _solve_sorted_fn(keys, fixed_sigma, next_seconds), solve_schema)
+    else:
+        partial_schema = _partial_schema(key_fields)
+        partials = rows.mapInPandas(_partial_gram_fn(keys, PARTIAL_BUCKETS), partial_schema)
+        combined = partials.repartition(parts, *keys, "bucket").sortWithinPartitions(*keys).mapInPandas(_combine_fn(keys), partial_schema)
+        solved = combined.repartition(parts, *keys).sortWithinPartitions(*keys).mapInPandas(
+            _solve_fn(keys, fixed_sigma, next_seconds), solve_schema)
     fitted = meta.join(solved.drop("n"), keys).select(
         *keys, "status", "n", "start", "last_ds", "y_scale", "k", "m", "sigma_obs", "delta", "beta",
-        "fit_rmse", "yhat_next", F.col("cps").alias("changepoints_t"))
+        "fit_rmse", "yhat_next", "steps", F.col("cps").alias("changepoints_t"))
     unfit = stats.where(~(F.col("last_ds") > F.col("start"))).select(
         *keys, F.lit(TOO_FEW).alias("status"), "n", "start", "last_ds", F.lit(None).cast("double").alias("y_scale"),
         *[F.lit(None).cast("double").alias(c) for c in ("k", "m", "sigma_obs")],
         *[F.lit(None).cast("array<double>").alias(c) for c in ("delta", "beta")],
-        *[F.lit(None).cast("double").alias(c) for c in ("fit_rmse", "yhat_next")],
+        *[F.lit(None).cast("double").alias(c) for c in ("fit_rmse", "yhat_next")], F.lit(None).cast("int").alias("steps"),
         F.lit(None).cast("array<double>").alias("changepoints_t"))
     return fitted.unionByName(unfit)

@@ -201,11 +201,11 @@ def model_settings_choice(spark: SparkSession, data_dir: str, holdout_seconds: i
 
 
 def warm_start_refit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit each host on every closed retrain cycle's training set, with its stored model's settings.
+    """Refit each host on every closed retrain cycle's training set, with its stored model's settings and from its parameters.
 
-    The result depends on the training set and those settings alone, not on the
-    stored parameters.  Hosts without a current offline model get
-    ``no_model``.
+    The result depends on the training set and those settings alone: the stored
+    parameters are where the search for the best fit starts.  Hosts without a
+    current offline model get ``no_model``.
 
     The training sets come out of the whole replay (decoding, watermarks,
     windows, cycles) and feed several branches of the fit, so they are
@@ -217,14 +217,19 @@ def warm_start_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     return refit_cycles(sets, mdl.current_offline_models(read_table(spark, data_dir, "model_snapshots")))
 
 
+def refit_settings(offline: DataFrame) -> DataFrame:
+    """What a refit takes from the stored model of a host: its settings, and where to start."""
+    return offline.select("ip", *[F.col(f"{s}_seasonality").alias(s) for s in ("yearly", "weekly", "daily")], "n_changepoints",
+                          F.col("sigma_obs").alias("start_sigma"), F.col("delta").alias("start_delta"))
+
+
 def refit_cycles(sets: DataFrame, offline: DataFrame) -> DataFrame:
-    spec_models = offline.select("ip", F.col("yearly_seasonality").alias("yearly"),
-                                 F.col("weekly_seasonality").alias("weekly"),
-                                 F.col("daily_seasonality").alias("daily"), "n_changepoints")
+    """Fit the training set of every cycle (``ip``, ``cycle``, ``ds``, ``y``) from the offline model of its host."""
+    spec_models = refit_settings(offline)
     cycles = sets.select("ip", "cycle").distinct()
     with_model = cycles.join(spec_models, "ip", "left")
     spec = with_model.where(F.col("n_changepoints").isNotNull())
-    fitted = fit.fit_series(sets.join(spec.select("ip", "cycle"), ["ip", "cycle"]), ["ip", "cycle"], spec=spec)
+    fitted = fit.fit_series(sets.join(spec.select("ip", "cycle"), ["ip", "cycle"]), ["ip", "cycle"], spec=spec, short_series=True)
     out_cols = ["ip", "cycle", "status", "n", "sigma_obs", "fit_rmse", "yhat_next", "k", "m", "beta", "delta"]
     no_model = with_model.where(F.col("n_changepoints").isNull()).join(
         sets.groupBy("ip", "cycle").agg(F.count(F.lit(1)).alias("n")), ["ip", "cycle"]).select(

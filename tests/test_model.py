@@ -140,3 +140,30 @@ def test_dual_solve_equals_primal_for_short_series(n, fixed):
     assert dual[1] == pytest.approx(primal[1], rel=1e-6)
     assert dual[2] == pytest.approx(primal[2], rel=1e-6, abs=1e-12)
     assert x @ dual[0] == pytest.approx(x @ primal[0], rel=1e-6, abs=1e-9)
+
+
+@pytest.mark.parametrize("changepoints", [0, 8])
+def test_a_refit_from_a_near_model_takes_fewer_steps_to_the_same_fit(spark, changepoints):
+    rows = [(f"h{seed}", d, float(v)) for seed in range(4) for d, v in zip(*planted(n=200, seed=seed))]
+    points = spark.createDataFrame(rows, "ip STRING, ds TIMESTAMP_NTZ, y DOUBLE")
+    spec = spark.createDataFrame([(f"h{seed}", False, False, True, changepoints) for seed in range(4)],
+                                 "ip STRING, yearly BOOLEAN, weekly BOOLEAN, daily BOOLEAN, n_changepoints INT")
+    for short in (False, True):
+        cold = fit.fit_series(points, ["ip"], spec=spec, short_series=short).toPandas().set_index("ip").sort_index()
+        stored = spark.createDataFrame([(ip, r.sigma_obs * 1.02, [float(d) for d in r.delta]) for ip, r in cold.iterrows()],
+                                       "ip STRING, start_sigma DOUBLE, start_delta ARRAY<DOUBLE>")
+        warm = fit.fit_series(points, ["ip"], spec=spec.join(stored, "ip"), short_series=short).toPandas().set_index("ip").sort_index()
+        assert (warm.steps < cold.steps).all()
+        for column in ("sigma_obs", "fit_rmse", "yhat_next"):
+            assert np.allclose(warm[column], cold[column], rtol=1e-6, atol=1e-9)
+
+
+def test_statistics_of_any_number_of_series_are_added_up_one_by_one():
+    keys, names = ["ip"], fit.META_NAMES
+    part = lambda ip, v: [ip, *[None] * len(names), np.full(4, v), np.full(2, v), v, 1]
+    frame = lambda rows: pd.DataFrame(rows, columns=["ip", *names, "xtx", "xty", "yty", "n"])
+    batches = iter([frame([part("a", 1.0), part("a", 2.0), part("b", 3.0)]), frame([]), frame([part("b", 4.0), part("c", 5.0)])])
+    sums = fit.series_sums(batches, keys)
+    assert next(sums)[0] == ("a",) and len(list(batches)) == 2  # the first series is out before the next batch is read
+    batches = iter([frame([part("b", 3.0)]), frame([part("b", 4.0), part("c", 5.0)])])
+    assert [(k, x.tolist(), yty, n) for k, _, x, _, yty, n in fit.series_sums(batches, keys)] == [(("b",), [7.0] * 4, 7.0, 2), (("c",), [5.0] * 4, 5.0, 1)]
