@@ -28,7 +28,11 @@ def all_points(envelopes: DataFrame, dedup: bool = True) -> DataFrame:
     ip, counter, epoch (seconds), time_stamp (UTC+8 wall clock), metric.
     Null or empty arrays give no rows; repeated points are all kept.
     """
-    frags = env.fragments(envelopes, dedup)
+    return fragment_points(env.fragments(envelopes, dedup))
+
+
+def fragment_points(frags: DataFrame) -> DataFrame:
+    """The points of fragments, in the columns of ``all_points``."""
     exploded = frags.select(
         "kafka_offset", "record_time", "collector_key",
         F.col("fragment_pos").cast("int").alias("fragment_pos"),
@@ -54,7 +58,12 @@ def flatten_points(envelopes: DataFrame) -> DataFrame:
 
 def keyed_points(envelopes: DataFrame, dedup: bool = True) -> DataFrame:
     """Points with a host and a time (the input of windowing and history)."""
-    return all_points(envelopes, dedup).where(F.col("ip").isNotNull() & F.col("time_stamp").isNotNull())
+    return all_points(envelopes, dedup).where(has_key())
+
+
+def has_key() -> Column:
+    """Whether a point has a host and a time."""
+    return F.col("ip").isNotNull() & F.col("time_stamp").isNotNull()
 
 
 def valued_points(envelopes: DataFrame) -> DataFrame:

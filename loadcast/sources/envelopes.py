@@ -12,19 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.functions import parsing
+from loadcast.operators import copies
 from loadcast.sources import schemas
 
 OK, MALFORMED, NULL_DAT, EMPTY_DAT = "ok", "malformed", "null_dat", "empty_dat"
 
 
 def distinct_messages(envelopes: DataFrame) -> DataFrame:
-    """One row per ``kafka_offset``.
-
-    Redelivered copies repeat the whole row, so a hash ``distinct`` over the
-    rows is exact and avoids the sort a ``first()`` aggregate on the payload
-    text would need; partial aggregation drops copies before the shuffle.
-    """
-    return envelopes.distinct()
+    """One row per ``kafka_offset``; only messages whose offset repeats are shuffled with their payload."""
+    return copies.distinct_rows(envelopes, ["kafka_offset"])
 
 
 def parse_payload(payload: Column) -> Column:
@@ -64,7 +60,11 @@ def decode(envelopes: DataFrame) -> DataFrame:
     (not valid JSON), ``null_dat``, ``empty_dat`` or ``ok``; a non-empty ``err``
     does not change it.
     """
-    d = with_decoded(distinct_messages(envelopes))
+    return classify(with_decoded(distinct_messages(envelopes)))
+
+
+def classify(d: DataFrame) -> DataFrame:
+    """The columns of ``decode`` for messages that are decoded already."""
     ok = F.col("status") == OK
     err = F.col("err")
     return d.select(
@@ -84,7 +84,11 @@ def fragments(envelopes: DataFrame, dedup: bool = True) -> DataFrame:
     copies themselves (a streaming ``distinct`` would keep every offset in state).
     """
     msgs = envelopes.select("kafka_offset", "record_time", "collector_key", "payload")
-    d = with_decoded(distinct_messages(msgs) if dedup else msgs)
+    return decoded_fragments(with_decoded(distinct_messages(msgs) if dedup else msgs))
+
+
+def decoded_fragments(d: DataFrame) -> DataFrame:
+    """The fragments of messages that are decoded already."""
     # An outer explode followed by a filter on its output keeps the optimizer
     # from inferring a filter on (and so re-parsing) the payload.
     exploded = d.select(
