@@ -28,6 +28,32 @@ def exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def is_filled(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything in a folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return exists(spark, path) and len(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)) > 0
+
+
+class OwnFolders:
+    """Folders that this process has written, each with a mark that says until when it is needed.
+
+    Only these are ever removed: what an earlier run has left stays where it is.
+    """
+
+    def __init__(self) -> None:
+        self._needed: dict[str, tuple[str, int]] = {}
+
+    def add(self, path: str, kind: str, mark: int) -> None:
+        self._needed[path] = (kind, mark)
+
+    def remove_before(self, spark: SparkSession, kind: str, mark: int) -> None:
+        """Remove the folders of a kind whose mark is smaller."""
+        for path in [p for p, (k, m) in self._needed.items() if k == kind and m < mark]:
+            hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+            del self._needed[path]
+
+
 def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace exactly the partitions ``df`` holds, leaving all others in place.
 

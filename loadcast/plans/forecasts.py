@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcast import config
-from loadcast.functions import seasonal, time
+from loadcast.functions import seasonal, tables, time
 from loadcast.operators import forecast as fc
 from loadcast.operators import latest as lt
 from loadcast.operators import models as mdl
@@ -202,3 +202,14 @@ def anomaly_points(spark: SparkSession, data_dir: str) -> DataFrame:
                  .when(F.col("metric") > F.col("yhat_upper"), "high"))
     return m.select("ip", "ds", "metric", "yhat", "yhat_lower", "yhat_upper", direction.alias("direction")) \
         .where(F.col("direction").isNotNull())
+
+
+def sql_forecast_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hour after each host's last message, from SQL that joins the hosts with the table function ``forecast``."""
+    tables.register_forecast(spark)
+    points = pts.all_points(read_table(spark, data_dir, "envelopes"), dedup=False).where(F.col("ip").isNotNull())
+    usable = fc.prepare_models(_offline(spark, data_dir), F.col("beta_ok")).where("_ok")
+    fields = ["k", "m", "sigma_obs", "y_scale", "delta", "changepoints_t", "beta", *[f"{s}_seasonality" for s, _, _ in config.SEASONALITIES]]
+    models = usable.select("ip", F.struct(*fields, F.col("_start_us").alias("start_us"), F.col("_span_us").alias("span_us")).alias("model"))
+    hosts = points.groupBy("ip").agg(F.max("record_time").alias("last_seen")).join(models, "ip")
+    return spark.sql(tables.FORECAST_SQL, hosts=hosts)
