@@ -1,14 +1,14 @@
 """Secrets in texts: fixed patterns, and strings that pass for random.
 
 Three patterns find assigned passwords and tokens, access keys and long
-hexadecimal strings.  Any other long string of letters and digits is tested for
-randomness in the encoding that its characters suggest: a chi-squared test of
-an even use of the alphabet, a runs test about the alphabet's middle, and a
-test of the correlation between neighbours.  Strings that pass are reported if
-an ordinary identifier would hardly look like them: by how often it changes
-between letters, capitals and digits at that length, and by which letters
-follow one another, compared with an even use of the same encoding.  Each
-string is judged by itself, whatever else its text holds.
+hexadecimal strings.  Any other string of letters and digits goes through a
+battery of randomness tests in the encoding that its characters suggest: a
+chi-squared test of an even use of the alphabet, a runs test about the
+alphabet's middle, and a test of the correlation between neighbours.  Strings
+that pass are weighed by how much likelier they are at random than as an
+ordinary identifier, whose spelling is learnt from the corpus.  Which weight
+suffices is decided over all strings of about the same length in the corpus, so
+that of those reported at most a set share can be ordinary ones.
 """
 
 from __future__ import annotations
@@ -22,12 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadcast.llm import tokens
 from loadcast.session import ship_package
 
 ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{8,}")  # with a letter and a digit
 KINDS = ("assign", "access", "hex", "random")
 
 ENCODINGS = ("0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "abcdefghijklmnopqrstuvwxyz234567",
@@ -36,21 +37,8 @@ ENCODINGS = ("0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ
              "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
              "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_")
 RANDOM_LEVEL = 0.001    # a string is not random if a test gives it a lower probability
-FALSE_CHANCE = 0.001    # most that an ordinary identifier may have of being reported
-CHANGE_RATE = 0.12      # how often identifiers change between small letters, capitals and digits
-
-# How often each letter follows another in identifiers: a row for each letter before, a to z, and
-# a last one for none; every digit more is twice as often.
-FOLLOWING = np.exp2([[int(c) for c in row] for row in """
-24550240302655040656321230 63425211550621520442500050 61325105305421710436400020 62247310600411510344400120
-41452330100445132675022520 52335510700511610544500020 41217145501424410553410010 70117100501231610435300020
-32544340101547530355130303 51227110303111630160630000 41238231600424230253324020 62247100600511620045510030
-63127000500343560042410020 50565360402213530156430010 33451320202557340644534100 62226003400500540635400050
-20121010103603021332801000 60337230602243620555320030 30406114503311442057401020 50327105600220520543301041
-44435330400556250556000000 71218110500031310121010310 61225114701224510641001000 42526201500241260137030430
-33334210300444370256023132 50128110500221520032101234 54554443512444441456333301
-""".split()])
-FOLLOWING /= FOLLOWING.sum(1, keepdims=True)
+FALSE_SHARE = 0.01      # most of the reported random strings that may be ordinary ones
+CHANGE_RATE = 0.12      # how often identifiers change between small letters, capitals, digits and marks
 
 
 def _normal_tail(z: float) -> float:
@@ -62,11 +50,8 @@ def encoding(text: str) -> str | None:
     return next((a for a in ENCODINGS if not set(text) - set(a)), None)
 
 
-def looks_random(text: str) -> bool:
-    """Whether no test of the battery rejects that the string is random in its likeliest encoding."""
-    alphabet = encoding(text)
-    if alphabet is None:
-        return False
+def randomness(text: str, alphabet: str) -> float:
+    """Chance of a string at least as irregular in the battery's tests, if it is random in this alphabet."""
     n, size = len(text), len(alphabet)
     at = np.array([alphabet.index(c) for c in text])
     # Even use, over as many equal ranges of the alphabet as leave five characters each.
@@ -81,69 +66,145 @@ def looks_random(text: str) -> bool:
     high = at >= size / 2
     a, b = int(high.sum()), int(n - high.sum())
     if not a or not b:
-        return False
+        return 0.0
     mean = 2 * a * b / n + 1
     variance = max((mean - 1) * (mean - 2) / (n - 1), 1e-9)
     runs = _normal_tail((1 + int((high[1:] != high[:-1]).sum()) - mean) / math.sqrt(variance))
     centred = at - at.mean()
     serial = _normal_tail(float((centred[1:] * centred[:-1]).sum() / max((centred**2).sum(), 1e-9)) * math.sqrt(n))
-    return min(even, runs, serial) * 3 >= RANDOM_LEVEL
+    return min(1.0, min(even, runs, serial) * 3)
+
+
+_LETTER = np.full(256, 26)
+_LETTER[0x61:0x7B] = np.arange(26)
 
 
-def ordinary_chance(text: str) -> float:
-    """Chance that an ordinary identifier of this length changes its kind of character at least as often."""
-    kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" for c in text if c.isalnum()]
-    changes, n = sum(a != b for a, b in zip(kinds, kinds[1:])), max(len(kinds) - 1, 0)
-    # Binomial probabilities from their logarithms, so that a string of any length can be judged.
-    k = np.arange(1, n + 1)
-    steps = np.log((n - k + 1) / k * CHANGE_RATE / (1 - CHANGE_RATE))
-    logs = n * math.log(1 - CHANGE_RATE) + np.concatenate([[0.0], np.cumsum(steps)])
-    return float(np.exp(logs[changes:]).sum())
+def learn_spelling(docs: DataFrame, text_col: str = "text") -> np.ndarray:
+    """How often each letter follows another in the texts: a row for each letter before and one for none, a column for each letter."""
+    ship_package(docs.sparkSession)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(27 * 26, np.int64)
+        for batch in batches:
+            for chunk in tokens.chunks(batch.column(0)):
+                letters = _LETTER[tokens.LOWER[chunk.data]]
+                before = np.append(26, letters[:-1])
+                before[chunk.bounds[:-1][np.diff(chunk.bounds) > 0]] = 26
+                total += np.bincount((before * 26 + letters)[letters < 26], minlength=len(total))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["pair", "n"])
 
+    rows = docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.ones(27 * 26)
+    counts[rows["pair"].to_numpy()] += rows["n"].to_numpy()
+    counts = counts.reshape(27, 26)
+    return counts / counts.sum(1, keepdims=True)
 
-def random_evidence(text: str) -> float:
-    """Logarithm of how much likelier the characters are in a random string of this encoding than in an identifier.
 
-    Where small letters, capitals and digits stand is taken as given, so this adds to what their changes tell.
+def _kind(c: str) -> str:
+    return "digit" if c.isdigit() else "capital" if c.isupper() else "small" if c.islower() else "mark"
+
+
+def evidence(text: str, spelling: np.ndarray) -> float:
+    """Logarithm of how much likelier a string is at random than as an ordinary identifier, lowered by what the battery finds odd.
+
+    Minus infinity if the battery rejects that it is random.
     """
     alphabet = encoding(text)
-    if alphabet is None:
+    chance = 0.0 if alphabet is None else randomness(text, alphabet)
+    if chance < RANDOM_LEVEL:
         return -math.inf
-    sizes = [sum(map(kind, alphabet)) for kind in (str.isdigit, str.isupper, str.islower)]
-    total, before = -math.log(len(ENCODINGS)), 26  # the encoding was chosen among these to suit the string
+    # The encoding was chosen among these to suit the string.
+    total = math.log(chance) - math.log(len(ENCODINGS)) - len(text) * math.log(len(alphabet))
+    before, letter_before = None, 26
     for c in text:
-        if c.isalpha():
+        kind = _kind(c)
+        total -= math.log(1 / 4 if before is None else 1 - CHANGE_RATE if kind == before else CHANGE_RATE / 3)
+        if kind in ("small", "capital"):
             letter = ord(c.lower()) - ord("a")
-            total -= math.log(FOLLOWING[before, letter] * sizes[1 if c.isupper() else 2])
-            before = letter
+            total -= math.log(spelling[letter_before, letter])
+            letter_before = letter
         else:
-            total += math.log(10 / sizes[0]) if c.isdigit() else 0.0
-            before = 26
+            total += math.log(10 if kind == "digit" else 4)
+            letter_before = 26
+        before = kind
     return total
 
 
-def is_ordinary(text: str) -> bool:
-    """Whether an identifier could well look like this; of all identifiers, at most ``FALSE_CHANCE`` are denied."""
-    return math.log(max(ordinary_chance(text), 5e-324)) - random_evidence(text) > math.log(FALSE_CHANCE)
+def length_class(text: str) -> int:
+    """Strings whose lengths differ by less than a fifth are judged together."""
+    return int(4 * math.log2(len(text)))
 
 
-def find_secrets(text: str) -> list[tuple[str, int, int]]:
-    """(kind, start, end) of every secret, by start and then kind; strings inside a pattern's match are not reported again."""
+def find_patterns(text: str) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of every match of the fixed patterns."""
     found = []
     if ":" in text or "=" in text:
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= 12]
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
-    found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    patterns = list(found)
-    for m in CANDIDATE.finditer(text):
-        word = m[0]
-        if (any(map(str.isdigit, word)) and any(map(str.isalpha, word)) and not any(a < m.end() and m.start() < b for _, a, b in patterns)
-                and not is_ordinary(word) and looks_random(word)):
-            found.append(("random", *m.span()))
+    return found + [("hex", *m.span()) for m in HEX.finditer(text)]
+
+
+def candidates(text: str, patterns: list[tuple[str, int, int]]) -> Iterator[re.Match]:
+    """Strings of letters and digits that no pattern's match touches."""
+    return (m for m in CANDIDATE.finditer(text) if not any(a < m.end() and m.start() < b for _, a, b in patterns))
+
+
+def find_secrets(text: str, spelling: np.ndarray, least: dict[int, float]) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of every secret, by start and then kind; strings inside a pattern's match are not reported again.
+
+    ``least`` has the evidence that a random string of each length class needs.
+    """
+    found = find_patterns(text)
+    found += [("random", *m.span()) for m in candidates(text, found)
+              if (needed := least.get(length_class(m[0]))) is not None and evidence(m[0], spelling) >= needed]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
+def needed_evidence(counts: dict[int, dict[int, int]], strings: dict[int, int], share: float = FALSE_SHARE) -> dict[int, float]:
+    """For each length class, the least evidence with which at most ``share`` of the reported strings are expected to be ordinary.
+
+    An ordinary string has evidence ``e`` or more with a chance of at most exp(-e), so reporting ``k`` of ``m`` strings is
+    safe if all of them have at least log(m / (share k)).  ``counts`` has the strings of each class by whole evidence.
+    """
+    least = {}
+    for length, by_evidence in counts.items():
+        reported = 0
+        for whole in sorted(by_evidence, reverse=True):
+            reported += by_evidence[whole]
+            if whole >= math.log(strings[length] / (share * reported)):
+                least[length] = whole
+    return least
+
+
+def judge_lengths(docs: DataFrame, spelling: np.ndarray, text_col: str = "text") -> dict[int, float]:
+    """The evidence that random strings of each length class need, from all strings of the corpus."""
+    ship_package(docs.sparkSession)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[tuple[int, int | None], int] = {}
+        for batch in batches:
+            for text in batch.column(0):
+                text = text.as_py() or ""
+                for m in candidates(text, find_patterns(text)):
+                    found = evidence(m[0], spelling)
+                    key = length_class(m[0]), math.floor(found) if found > 0 else None
+                    total[key] = total.get(key, 0) + 1
+        if total:
+            yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in total], pa.int32()), pa.array([k[1] for k in total], pa.int32()),
+                                              pa.array(list(total.values()), pa.int64())], ["length", "evidence", "n"])
+
+    rows = (docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(weigh, "length int, evidence int, n long")
+            .groupBy("length", "evidence").agg(F.sum("n").alias("n")).collect())
+    counts: dict[int, dict[int, int]] = {}
+    strings: dict[int, int] = {}
+    for r in rows:
+        strings[r.length] = strings.get(r.length, 0) + r.n
+        if r.evidence is not None:
+            counts.setdefault(r.length, {})[r.evidence] = r.n
+    return needed_evidence(counts, strings)
+
+
 def redact(text: str, found: list[tuple[str, int, int]], mark: str) -> str:
     """The text with ``mark`` in place of every secret; overlapping ones become one mark."""
     parts, at = [], 0
@@ -159,19 +220,22 @@ _ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()),
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: list[str] | None = None,
-         mark: str | None = None) -> DataFrame:
+         mark: str | None = None, ordinary: DataFrame | None = None) -> DataFrame:
     """The secrets of every row's text as ``secrets``: kind, start and end in characters, end exclusive.
 
     The columns named in ``keep`` come back too; with ``mark`` also the text,
     secrets replaced by it.  Null and empty texts have no secrets; repeated
-    rows come back each.
+    rows come back each.  The spelling of ordinary words is learnt from the
+    texts themselves or, if these are few, from those of ``ordinary``.
     """
     ship_package(docs.sparkSession)
+    spelling = learn_spelling(docs if ordinary is None else ordinary, text_col)
+    least = judge_lengths(docs, spelling, text_col)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            found = [find_secrets(t) if t else [] for t in texts]
+            found = [find_secrets(t, spelling, least) if t else [] for t in texts]
             spans = pa.array([[{"kind": k, "start": a, "stop": b} for k, a, b in row] for row in found], _ARROW_SPANS)
             clean = [pa.array([redact(t, f, mark) if f else t for t, f in zip(texts, found)], pa.string())] if mark is not None else []
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), spans, *clean], [*kept, "secrets", *["text"] * len(clean)])

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import argparse
 import hashlib
-import math
+import inspect
 import os
 import random
 import re
@@ -78,26 +79,52 @@ def test_patterns_and_marks(make_docs):
     assert all(not got[k].secrets and got[k].text == t for k, t in enumerate(ODD_TEXTS, 6))
 
 
-def test_random_strings_are_told_from_identifiers():
+LETTERS = string.ascii_letters
+ALPHABETS = {"mixed": LETTERS + string.digits, "small": string.ascii_lowercase + string.digits, "capital": string.ascii_uppercase + string.digits,
+             "base32": string.ascii_uppercase + "234567", "base64": LETTERS + string.digits + "+/"}
+PLAIN = ["internationalisation2024update", "user_profile_settings_page_2", "order-2024-01-15-customer-99812", "aaaaaaaaaaaaaaaaaaaa1111111111",
+         "1234567890123456789012", "https//www-example-com/articles/2024/how-to-cook", "a1" * 20, "sessionHandler20240304", "covid19vaccine",
+         "windows10update", "Chapter12Section3", "utf8_encoded_name", "2nd_quarter_2023_report"]
+
+
+@pytest.fixture(scope="module")
+def english(spark):
+    """Ordinary English words and identifiers: the text of a module of the standard library."""
+    return spark.createDataFrame([(line,) for line in inspect.getsource(argparse).split("\n")], "text string")
+
+
+def random_spans(spark, english, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id: [(s.start, s.stop) for s in r.secrets if s.kind == "random"] for r in secrets.scan(rows, ordinary=english).collect()}
+
+
+def test_random_strings_are_told_from_identifiers(spark, english):
     rng = random.Random(9)
-    signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
-    made_up = ["".join(rng.choices(signs, k=40)) for _ in range(200)]
-    found = sum(any(k == "random" for k, *_ in secrets.find_secrets(f"see {s} here")) for s in made_up)
-    assert found >= 190
-    plain = ["internationalisation2024update", "user_profile_settings_page_2", "order-2024-01-15-customer-99812", "aaaaaaaaaaaaaaaaaaaa1111111111",
-             "1234567890123456789012", "https//www-example-com/articles/2024/how-to-cook", "a1" * 20]
-    assert not any(kind == "random" for p in plain for kind, *_ in secrets.find_secrets(p))
-
-
-@pytest.mark.parametrize(("signs", "length"), [(string.ascii_lowercase + string.digits, 20), (string.ascii_uppercase + string.digits, 24),
-                                               (string.ascii_uppercase + "234567", 32)])
-def test_random_strings_of_one_case_are_found_among_many_identifiers(signs, length):
+    made_up = ["".join(rng.choices(ALPHABETS["mixed"], k=40)) for _ in range(200)]  # no real credentials
+    got = random_spans(spark, english, [f"see {s} here" for s in made_up] + PLAIN)
+    assert sum(got[k] == [(4, 44)] for k in range(200)) >= 190
+    assert not any(got[k] for k in range(200, 200 + len(PLAIN)))
+
+
+@pytest.mark.parametrize(("alphabet", "length", "share"), [("mixed", 16, 0.8), ("mixed", 24, 0.9), ("small", 16, 0.6), ("small", 20, 0.9), ("small", 32, 0.9),
+                                                           ("capital", 24, 0.9), ("base32", 32, 0.9), ("base64", 44, 0.9)])
+def test_random_strings_are_found_whatever_else_a_text_holds(spark, english, alphabet, length, share):
     rng = random.Random(length)
     names = " ".join(f"{a}_settings_{b}_handler{k}" for k, (a, b) in enumerate([("account", "page"), ("network", "storage")] * 50))
-    made_up = ["".join(rng.choices(signs, k=length)) for _ in range(200)]  # no real credentials
-    found = [secrets.find_secrets(f"{names} {s}") for s in made_up]
-    assert sum(f == [("random", len(names) + 1, len(names) + 1 + length)] for f in found) >= 185
-    assert secrets.find_secrets(names) == []
+    made_up = ["".join(rng.choices(ALPHABETS[alphabet], k=length)) for _ in range(200)]  # no real credentials
+    beside = random_spans(spark, english, [f"{names} {s}" for s in made_up])
+    alone = random_spans(spark, english, [*made_up, *[names] * 200])
+    at = len(names) + 1
+    assert set(map(tuple, beside.values())) <= {(), ((at, at + length),)}
+    assert {k for k, found in beside.items() if found} == {k for k in range(200) if alone[k]}
+    assert sum(map(bool, beside.values())) >= 200 * share
+
+
+def test_few_ordinary_strings_are_reported_among_many():
+    counts, strings = {16: {3: 900, 5: 8, 20: 60, 30: 40}, 17: {4: 5}}, {16: 100_000, 17: 5000}
+    # Of 100,000 strings, 100 can be reported from log(100,000 / (0.01 * 100)) on.
+    assert secrets.needed_evidence(counts, strings, 0.01) == {16: 20}
+    assert secrets.needed_evidence({}, {16: 5}) == {}
 
 
 @pytest.mark.parametrize("spread", [1, 40, 1 << 28])
@@ -168,18 +195,8 @@ def test_pipeline_of_no_documents(spark, work_dir):
     assert corpus_pipeline.run(spark, work_dir).collect() == []
 
 
-def test_strings_of_any_length_are_judged(spark):
+def test_strings_of_any_length_are_judged(spark, english):
     rng = random.Random(5)
-    made_up = "".join(rng.choice(string.ascii_letters + string.digits) for _ in range(30_000))  # no real credential
-    texts = ["key " + made_up, "key " + made_up[:40], "word1" * 20_000]
-    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: [(s.kind, s.start, s.stop) for s in r.secrets] for r in secrets.scan(rows).collect()}
-    assert found == {0: [("random", 4, 30_004)], 1: [("random", 4, 44)], 2: []}
-
-
-@pytest.mark.parametrize("text", ["a1b2c3d4e5f6g7h8i9j0", "sessionHandler20240304", "abcdefghijklmnopqrst1"])
-def test_the_chance_of_an_ordinary_identifier_is_the_binomial_tail(text):
-    kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" for c in text]
-    changes, n, p = sum(a != b for a, b in zip(kinds, kinds[1:])), len(text) - 1, secrets.CHANGE_RATE
-    want = sum(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(changes, n + 1))
-    assert secrets.ordinary_chance(text) == pytest.approx(want, rel=1e-9)
+    made_up = "".join(rng.choice(ALPHABETS["mixed"]) for _ in range(30_000))  # no real credential
+    got = random_spans(spark, english, ["key " + made_up, "key " + made_up[:40], "word1" * 20_000, None, ""])
+    assert got == {0: [(4, 30_004)], 1: [(4, 44)], 2: [], 3: [], 4: []}
