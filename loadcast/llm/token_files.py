@@ -3,7 +3,7 @@
 Every file is one Arrow stream with one batch.  A row is a sequence:
 
 * ``ids``, a fixed-size list of unsigned ids, of 16 bits if the vocabulary allows and else of 32;
-* ``mask``, a fixed-size list that is 1 for ids and 0 for the padding after the file's last document;
+* ``mask``, a fixed-size list of bits, 1 for ids and 0 for the padding after the file's last document;
 * ``documents``, the ids of the documents that begin in the sequence, and where.
 
 Documents follow one another across sequences but not across files.  The schema
@@ -46,6 +46,7 @@ class Encoder:
 
         self.model = Tokenizer.from_str(definition)
         self.model.encode_special_tokens = True  # their names in a text are ordinary text
+        self.model.model._resize_cache(0)  # it would hold words that are kept here
         self.kind = np.uint16 if self.model.get_vocab_size() <= 1 << 16 else np.uint32
         self.sizes = np.zeros(self.model.get_vocab_size(), np.int64)  # bytes of each id: its name has a character for each
         for name, k in self.model.get_vocab().items():
@@ -56,9 +57,8 @@ class Encoder:
         """The ids of each text as numbers of the vocabulary's ``kind``."""
         split = list(map(WORD.findall, texts))
         new = list(set().union(*split).difference(self.known))
-        if len(self.known) + len(new) > HELD_WORDS:
-            self.known.clear()
-            new = list(set().union(*split))
+        if len(self.known) + len(new) > HELD_WORDS:  # the words of these texts stay, common ones among them
+            self.known = {word: self.known[word] for word in set().union(*split).intersection(self.known)}
         if new:
             found, = self.model.encode_batch_fast([new], is_pretokenized=True, add_special_tokens=False)
             ids = np.array(found.ids, self.kind)
@@ -78,12 +78,13 @@ def encoder(definition: str) -> Encoder:
 def stream(ids: np.ndarray, names: pa.Array, begins: np.ndarray, metadata: dict[str, str], sequence: int) -> bytes:
     """An Arrow stream, but for its last eight bytes, of documents that begin at these places among the ids."""
     rows = -(-len(ids) // sequence)
-    full, mask = np.zeros(rows * sequence, ids.dtype), np.zeros(rows * sequence, np.uint8)
-    full[: len(ids)], mask[: len(ids)] = ids, 1
+    full = np.zeros(rows * sequence, ids.dtype)
+    full[: len(ids)] = ids
+    mask = pa.array(np.arange(rows * sequence) < len(ids))
     documents = pa.StructArray.from_arrays([names, pa.array((begins % sequence).astype(np.int32))], ["id", "at"])
     cuts = np.searchsorted(begins, np.arange(rows + 1) * sequence).astype(np.int32)
     batch = pa.RecordBatch.from_arrays(
-        [pa.FixedSizeListArray.from_arrays(pa.array(full), sequence), pa.FixedSizeListArray.from_arrays(pa.array(mask), sequence),
+        [pa.FixedSizeListArray.from_arrays(pa.array(full), sequence), pa.FixedSizeListArray.from_arrays(mask, sequence),
          pa.ListArray.from_arrays(pa.array(cuts), documents)], ["ids", "mask", "documents"]).replace_schema_metadata(metadata)
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema) as writer:
@@ -99,7 +100,8 @@ def write_sequences(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_
 
     ``tokenizer`` is the definition of a byte-level tokenizer (the text of its
     file).  A null text counts as empty and has its end only.  Null ids come
-    first; documents that share an id follow one another.
+    first; documents that share an id follow one another.  ``sequence`` is the
+    number of ids in a row, a multiple of 8.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -141,13 +143,16 @@ def write_sequences(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_
 
 
 def sequences(source) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Ids and mask of a file as tables with a sequence in each row, and the documents that begin there.
+    """Ids of a file as a table with a sequence in each row, their mask, and the documents that begin in each.
+
+    The mask has eight bits in a number, lowest first: ``numpy.unpackbits(mask[k], bitorder="little")`` is that of row k.
 
     ``source`` is anything that Arrow reads: from ``pyarrow.memory_map(file)``,
     nothing is copied, and only the rows that are used are read.
     """
     batch = pa.ipc.open_stream(source).read_next_batch()
-    ids, mask = (batch.column(c).flatten().to_numpy().reshape(len(batch), -1) for c in ("ids", "mask"))
+    ids = batch.column("ids").flatten().to_numpy().reshape(len(batch), -1)
+    mask = np.frombuffer(batch.column("mask").flatten().buffers()[1], np.uint8)[: ids.size // 8].reshape(len(batch), -1)
     return ids, mask, batch.column("documents")
 
 
@@ -170,7 +175,7 @@ def read_documents(spark: SparkSession, path: str, id_type: str = "long") -> Dat
                 ids, mask, documents = sequences(data)
                 inner = documents.flatten()
                 begins = inner.field("at").to_numpy() + np.repeat(np.arange(len(ids)), documents.value_lengths().to_numpy()) * ids.shape[1]
-                ends = np.append(begins[1:], np.count_nonzero(mask))
+                ends = np.append(begins[1:], int(np.bitwise_count(mask).sum()))
                 flat = ids.reshape(-1)
                 sums = [zlib.crc32(flat[a:b].astype("<u4")) for a, b in zip(begins, ends)]
                 number = lambda name: pa.array(np.full(len(begins), int(place[name])))

@@ -154,7 +154,8 @@ def test_sequences_are_read_without_copying(make_docs, work_dir, definition):
     before = pa.total_allocated_bytes()
     source = pa.memory_map(os.path.join(work_dir, "files", file))
     ids, mask, documents = token_files.sequences(source)
-    assert pa.total_allocated_bytes() - before < 1000 and ids.shape == mask.shape and ids.shape[1] == 64
+    assert pa.total_allocated_bytes() - before < 1000 and ids.shape == (len(mask), 64) and mask.shape[1] == 8
+    mask = np.unpackbits(mask, axis=1, bitorder="little")
     assert Tokenizer.from_str(definition).decode(ids[mask == 1][:-1].tolist()) == text
     assert ids[mask == 1][-1] == 2 and documents[0].as_py() == [{"id": 0, "at": 0}]
 
