@@ -679,6 +679,23 @@ def _solve_sorted_fn(keys: list[str], fixed_sigma: float | None, next_seconds: f
 
 # ---------------------------------------------------------------- public API
 
+def _summed(rows: DataFrame, keys: list[str], parts: int) -> DataFrame:
+    schema = _partial_schema([f for f in rows.schema.fields if f.name in keys])
+    partials = rows.mapInPandas(_partial_gram_fn(keys, PARTIAL_BUCKETS), schema)
+    combined = partials.repartition(parts, *keys, "bucket").sortWithinPartitions(*keys).mapInPandas(_combine_fn(keys), schema)
+    return combined.repartition(parts, *keys).sortWithinPartitions(*keys)
+
+
+def partial_sums(points: DataFrame, keys: list[str]) -> DataFrame:
+    """Sums for the normal equations of each series, sorted by series for ``series_sums``.
+
+    ``points`` has the keys, ``ds``, ``y`` and the fields of the series' model (``META_NAMES``).
+    """
+    ship_package(points.sparkSession)
+    rows = points.select(*keys, time.ntz_micros(F.col("ds")).alias("ds_us"), "y", *META_NAMES)
+    return _summed(rows, keys, int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def fit_series(points: DataFrame, keys: list[str], spec: DataFrame | None = None, *,
                fixed_sigma: float | None = None, changepoints=0,
                seasonalities: tuple[bool, bool, bool] = (True, True, True),
@@ -733,11 +750,7 @@ def fit_series(points: DataFrame, keys: list[str], spec: DataFrame | None = None
         solved = rows.repartition(parts, F.xxhash64(*keys)).sortWithinPartitions(*keys).mapInPandas(
             _solve_sorted_fn(keys, fixed_sigma, next_seconds), solve_schema)
     else:
-        partial_schema = _partial_schema(key_fields)
-        partials = rows.mapInPandas(_partial_gram_fn(keys, PARTIAL_BUCKETS), partial_schema)
-        combined = partials.repartition(parts, *keys, "bucket").sortWithinPartitions(*keys).mapInPandas(_combine_fn(keys), partial_schema)
-        solved = combined.repartition(parts, *keys).sortWithinPartitions(*keys).mapInPandas(
-            _solve_fn(keys, fixed_sigma, next_seconds), solve_schema)
+        solved = _summed(rows, keys, parts).mapInPandas(_solve_fn(keys, fixed_sigma, next_seconds), solve_schema)
     fitted = meta.join(solved.drop("n"), keys).select(
         *keys, "status", "n", "start", "last_ds", "y_scale", "k", "m", "sigma_obs", "delta", "beta",
         "fit_rmse", "yhat_next", "steps", F.col("cps").alias("changepoints_t"))

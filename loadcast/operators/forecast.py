@@ -166,7 +166,8 @@ def predict(rows: DataFrame, status_ok: Column | None = None) -> DataFrame:
     return predict_prepared(prepare_models(rows, status_ok))
 
 
-def forecast_models(models: DataFrame, periods: int, step_seconds: int = config.STEP_SECONDS) -> DataFrame:
+def forecast_models(models: DataFrame, periods: int, step_seconds: int = config.STEP_SECONDS,
+                    start_col: str = "history_end") -> DataFrame:
     """Predict every model row over its horizon; ``beta_ok`` decides usability."""
     prepared = prepare_models(models, F.col("beta_ok"))
-    return predict_prepared(horizon_times(prepared, periods, step_seconds))
+    return predict_prepared(horizon_times(prepared, periods, step_seconds, start_col))

@@ -17,6 +17,7 @@ from loadcast.functions import seasonal, tables, time
 from loadcast.operators import forecast as fc
 from loadcast.operators import latest as lt
 from loadcast.operators import models as mdl
+from loadcast.operators import outlook
 from loadcast.operators import points as pts
 from loadcast.operators import stores
 from loadcast.session import new_work_dir
@@ -165,6 +166,11 @@ def forecast_hash_export(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("ip", "entries", F.size("entries").cast("int").alias("n_entries"))
 
 
+def peak_load_outlook(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """How high each host's load may peak on each of the next ten days, from simulated futures of its current models."""
+    return outlook.peak_quantiles(mdl.current_models(read_table(spark, data_dir, "model_snapshots")), ["ip", "stage"], seed=seed)
+
+
 def top_forecast_hosts(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` hosts with the greatest forecast peak over the next hour."""
     rows = fc.forecast_models(_offline(spark, data_dir), config.ONLINE_PERIODS).where(F.col("status") == fc.OK)

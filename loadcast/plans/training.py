@@ -18,7 +18,7 @@ from loadcast.operators import fit
 from loadcast.operators import forecast as fc
 from loadcast.operators import models as mdl
 from loadcast.operators import points as pts
-from loadcast.operators import stores
+from loadcast.operators import shared, stores
 from loadcast.plans.cycles import Replay
 from loadcast.operators import cycles as cyc
 from loadcast.session import checkpoint_root, new_work_dir
@@ -33,6 +33,12 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.history_points(read_table(spark, data_dir, "history_lines"))
 
 
+def _whole_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The imported history and all streamed points together, repeats included."""
+    streamed = pts.valued_points(read_table(spark, data_dir, "envelopes"))
+    return _history(spark, data_dir).unionByName(streamed.select("ip", F.col("time_stamp").alias("ds"), F.col("metric").alias("y")))
+
+
 def fit_per_series_fixed_sigma(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every host's history fitted with sigma fixed at 0.2 and no changepoints (a ridge regression)."""
     return fit.fit_series(_history(spark, data_dir), ["ip"], fixed_sigma=config.FIXED_SIGMA).select(*MODEL_COLUMNS)
@@ -172,8 +178,7 @@ def model_settings_choice(spark: SparkSession, data_dir: str, holdout_seconds: i
     support.  Of settings within a thousandth of the lowest error, the first wins.
     """
     checkpoint_root(spark)
-    streamed = pts.valued_points(read_table(spark, data_dir, "envelopes")).select("ip", F.col("time_stamp").alias("ds"), F.col("metric").alias("y"))
-    rows = _history(spark, data_dir).unionByName(streamed).checkpoint()  # feeds the fits and the scoring
+    rows = _whole_history(spark, data_dir).checkpoint()  # feeds the fits and the scoring
     last = rows.groupBy("ip").agg(F.max("ds").alias("_last"))
     marked = rows.join(last, "ip").withColumn("_test", F.col("ds") > F.timestamp_add("SECOND", F.lit(-holdout_seconds), F.col("_last")))
     train, test = (marked.where(part).select("ip", "ds", "y") for part in (~F.col("_test"), F.col("_test")))
@@ -200,6 +205,13 @@ def model_settings_choice(spark: SparkSession, data_dir: str, holdout_seconds: i
                        (F.col("rank") == F.min(F.when(F.col("_good"), F.col("rank"))).over(host)).alias("best"))
 
 
+def shared_pattern_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next hour of every host, also of those with hardly any history: the seasonal pattern is the whole fleet's."""
+    checkpoint_root(spark)
+    models = shared.fit_shared_pattern(_whole_history(spark, data_dir).checkpoint())  # read for the spans and for the sums
+    return fc.forecast_models(models, config.ONLINE_PERIODS, start_col="last_ds").select("ip", "ds", "yhat")
+
+
 def warm_start_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit each host on every closed retrain cycle's training set, with its stored model's settings and from its parameters.
 
