@@ -170,6 +170,54 @@ def backtest_holdout(spark: SparkSession, data_dir: str, holdout_seconds: int =
         F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
+def promote_better_models(spark: SparkSession, history: DataFrame, current: DataFrame, models_path: str,
+                          holdout_seconds: int = 3600, run_time: dt.datetime | None = None) -> DataFrame:
+    """Retrain every host, and store the new offline model only where it forecasts the host's last hour better.
+
+    Both models are scored on that hour; the new one is fitted on the rows before
+    it for the comparison, and on all rows once it has won.  A host without a
+    usable current model takes any new one.  Rows without time or load count for
+    nothing, but their host is reported.  Replaced versions stay readable.
+    """
+    checkpoint_root(spark)
+    used = F.col("ds").isNotNull() & F.col("y").isNotNull()
+    last = history.groupBy("ip").agg(F.max(F.when(used, F.col("ds"))).alias("last_ds"))
+    cut = F.timestamp_add("SECOND", F.lit(-holdout_seconds), F.col("last_ds"))
+    rows = history.where(used).join(last, "ip").select("ip", "ds", "y", (F.col("ds") > cut).alias("held_out")).checkpoint()  # fitted twice and scored
+    test = rows.where("held_out").select("ip", "ds", "y")
+
+    fitted = fit.fit_series(rows.where("NOT held_out"), ["ip"]).where(F.col("status") == fit.OK)
+    flags = [f"{s}_seasonality" for s, _, _ in config.SEASONALITIES]
+    columns = ["ip", "history_start", "history_end", "k", "m", "delta", "beta", "changepoints_t", "y_scale", "beta_ok", *flags]
+    new = fitted.select("*", F.col("start").alias("history_start"), F.col("last_ds").alias("history_end"), F.lit(True).alias("beta_ok"),
+                        *[F.lit(True).alias(f) for f in flags])
+    both = new.select(*columns, F.lit(True).alias("new")).unionByName(current.select(*columns, F.lit(False).alias("new")))
+    error = F.col("y") - F.col("yhat")
+    scored = fc.predict_prepared(test.join(fc.prepare_models(both, F.col("beta_ok")), "ip"))
+    errors = scored.groupBy("ip").agg(*[F.sqrt(F.avg(F.when(side, error * error))).alias(name)
+                                        for side, name in ((~F.col("new"), "rmse_old"), (F.col("new"), "rmse_new"))])
+    finite = [F.when(F.col(c) < float("inf"), F.col(c)).alias(c) for c in ("rmse_old", "rmse_new")]
+    better = F.col("rmse_new").isNotNull() & (F.col("rmse_old").isNull() | (F.col("rmse_old") > F.col("rmse_new")))
+    report = (last.join(test.groupBy("ip").agg(F.count(F.lit(1)).alias("n_test")), "ip", "left")
+              .join(errors.select("ip", *finite), "ip", "left").join(current.select("ip", "history_end"), "ip", "left")
+              .withColumn("promoted", better).checkpoint())  # decides what is stored, and is returned
+
+    chosen = rows.join(report.where("promoted").select("ip"), "ip", "left_semi")
+    stores.publish_models(spark, fit.fit_series(chosen, ["ip"]).where(F.col("status") == fit.OK), models_path, "offline",
+                          run_time or dt.datetime.now(dt.timezone.utc))
+    return report.select("ip", F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"), "rmse_old", "rmse_new", "promoted",
+                         F.when(F.col("promoted"), F.col("last_ds")).otherwise(F.col("history_end")).alias("model_end"))
+
+
+def model_promotion_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Retrain every host on its imported and streamed history, and promote the models that forecast better."""
+    imported = hist.parse_history_lines(read_table(spark, data_dir, "history_lines")).select("ip", "ds", "y")
+    streamed = pts.keyed_points(read_table(spark, data_dir, "envelopes")).select("ip", F.col("time_stamp").alias("ds"), F.col("metric").alias("y"))
+    current = mdl.current_offline_models(read_table(spark, data_dir, "model_snapshots"))
+    root = out_dir or new_work_dir(spark, "model_promotion")
+    return promote_better_models(spark, imported.unionByName(streamed), current, f"{root}/models")
+
+
 def model_settings_choice(spark: SparkSession, data_dir: str, holdout_seconds: int = 3600) -> DataFrame:
     """Score three model settings per host on its last hour, fitted on the rest, and mark the best.
 
