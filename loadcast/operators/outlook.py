@@ -49,7 +49,12 @@ def trend_shifts(rng: np.random.Generator, futures: int, steps: int, step: float
     The sum of n Laplace amounts is normal with a gamma-distributed variance, so
     the changes within one step are drawn as one, at a uniform time in the step.
     """
-    counts = rng.poisson(rate * step, (futures, steps))
+    places = futures * steps
+    if rate * step < 1:  # few changes are placed one by one, which gives the same counts sooner
+        counts = np.bincount(rng.integers(places, size=rng.poisson(rate * step * places)), minlength=places)
+    else:
+        counts = rng.poisson(rate * step, places)
+    counts = counts.reshape(futures, steps)
     hit = np.nonzero(counts)
     amounts = size * np.sqrt(2.0 * rng.standard_gamma(counts[hit])) * rng.standard_normal(len(hit[0]))
     slopes = np.zeros((futures, steps))
@@ -66,7 +71,7 @@ def daily_peaks(model, days: int, futures: int, rng: np.random.Generator) -> np.
     found = []
     for first in range(0, futures, FUTURES_AT_ONCE):
         n = min(FUTURES_AT_ONCE, futures - first)
-        loads = rng.standard_normal((n, steps)) * model.sigma_obs + expected
+        loads = rng.standard_normal((n, steps), np.float32) * np.float64(model.sigma_obs) + expected
         if model.change_size > 0:
             loads += trend_shifts(rng, n, steps, config.STEP_SECONDS * 1e6 / model.span_us, model.n_changes, model.change_size)
         found.append((loads * model.scale).reshape(n, days, STEPS_PER_DAY).max(axis=2))
