@@ -45,11 +45,35 @@ def test_model_predicts_unseen_texts_better_than_word_frequencies(make_docs):
     assert got[0] > got[1]
 
 
-def test_class_probabilities_sum_to_one():
-    rng = np.random.default_rng(1)
-    weights = rng.normal(size=(maxent.FEATURES, maxent.CLASSES)).astype(np.float32)
-    chance = maxent.class_probabilities(weights, np.zeros(maxent.CLASSES, np.float32), [rng.integers(0, maxent.FEATURES, 50)] * 4)
-    assert np.allclose(chance.sum(1), 1, atol=1e-5)
+def test_probabilities_of_all_words_sum_to_one(make_docs):
+    docs = make_docs([prose(k, "north" if k % 2 else "south", 20) for k in range(60)])
+    model = maxent.train(docs.select("text")).model
+    # Every known word, and an unseen one for every slot that unseen words share.
+    slots = {(model.classes[e], model.slots[e]): e for e in range(maxent.ENDINGS)}
+    unseen = np.array([(e << maxent.ENDING_SHIFT) + 1 for e in slots.values()], np.uint64)
+    words = np.concatenate([model.head, unseen])
+    count = np.concatenate([10**model.head_log10, np.full(len(unseen), 0.5)])
+    for before in (model.head[:0], model.head[[3]], model.head[[5, 1, 7]]):
+        keys = np.concatenate([np.append(before, w) for w in words])
+        cuts = np.arange(len(words) + 1) * (len(before) + 1)
+        chance = 10 ** maxent.slot_scores(model, keys, cuts)[cuts[1:] - 1] * count
+        assert math.isclose(chance.sum(), 1, abs_tol=1e-4)
+
+
+def test_a_word_is_likelier_after_the_word_it_follows(make_docs):
+    # Both words have the same ending, so only the choice within their class can tell them apart.
+    rng = random.Random(4)
+    texts = [" ".join(rng.choice(["red atana", "blue otana"]) for _ in range(400)) for _ in range(400)]
+    docs = make_docs(texts + ["red atana", "red otana", "blue otana", "blue atana"])
+    got = {r.doc_id: r.score for r in maxent.language_model_scores(docs, F.col("doc_id") >= 400).collect()}
+    assert got[400] > got[401] + 0.5 and got[402] > got[403] + 0.5  # three times as likely
+
+
+def test_the_weight_table_grows_with_the_corpus(make_docs):
+    rng = random.Random(5)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(1000)) for _ in range(400)]
+    small, large = (maxent.train(make_docs(texts[:n]).select("text")).model.features for n in (100, 400))
+    assert 3.2 < large / small < 4.8
 
 
 def test_language_model_of_an_empty_table(make_docs):
