@@ -39,7 +39,8 @@ SLOTS = CLASSES       # in each class; the weights of both softmaxes stand in on
 NAMED = 12            # slots of a class that hold one frequent word each
 ENDINGS = 512         # groups of word endings; the last one is the end of a text
 ENDING_SHIFT = 55     # a word's key: its ending's group above 55 bits of its hash
-ROW_CONTEXTS = 64     # different contexts for each row of the weight table
+ROW_CONTEXTS = 128    # different contexts for each row of the weight table
+ROW_WORDS = 16        # words that a training task reads for each row, so that the weights it returns stay about as small as its texts
 LEAST_FEATURES, MOST_FEATURES = 1 << 12, 1 << 21  # rows of the weight table
 CONTEXT_SHARE = 1024  # one context in so many is counted, by its hash
 HEAD_WORDS = 1 << 20  # most words whose counts are sent to every scorer
@@ -356,11 +357,12 @@ def train(training: DataFrame, head_words: int = HEAD_WORDS) -> Trained:
 
     small = replace(model, head=keys[:0], head_log10=model.head_log10[:0], weights=model.weights[:0])
     columns = [f"w{k}" for k in range(CLASSES)]
-    learned = (training.mapInArrow(_trainer(small), ", ".join(["feature long, visits double", *(f"{c} float" for c in columns)]))
-               .groupBy("feature").agg(F.sum("visits").alias("visits"), *(F.sum(c).alias(c) for c in columns)).toArrow())
-    model.weights[learned["feature"].to_numpy()] = (
-        np.column_stack([learned[c].to_numpy() for c in columns]) / learned["visits"].to_numpy()[:, None])
-
+    tasks = max(1, int(n_words.sum()) // (ROW_WORDS * features))
+    learned = (training.coalesce(tasks).mapInArrow(_trainer(small), ", ".join(["feature long, visits double", *(f"{c} float" for c in columns)]))
+               .groupBy("feature").agg(*((F.sum(c) / F.sum("visits")).cast("float").alias(c) for c in columns)).toArrow())
+    feature = learned["feature"].to_numpy()
+    for k, column in enumerate(columns):  # one at a time: the driver holds the weights twice, not four times
+        model.weights[feature, k] = learned[column].to_numpy()
     rare = known.where(F.col("n") < least if least else F.lit(True)).select("key", F.col("n").alias("found"))
     return Trained(model, rare, int(n_words.sum()), int(n_kinds.sum()))
 

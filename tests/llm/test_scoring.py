@@ -71,7 +71,7 @@ def test_a_word_is_likelier_after_the_word_it_follows(make_docs):
 
 def test_the_weight_table_grows_with_the_corpus(make_docs):
     rng = random.Random(5)
-    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(1000)) for _ in range(400)]
+    texts = [" ".join(str(rng.randrange(10**8)) for _ in range(2000)) for _ in range(400)]
     small, large = (maxent.train(make_docs(texts[:n]).select("text")).model.features for n in (100, 400))
     assert 3.2 < large / small < 4.8
 
