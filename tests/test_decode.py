@@ -69,3 +69,10 @@ def test_local_time_ignores_session_zone(spark, envelopes):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert first.time_stamp == dt.datetime(2021, 8, 17, 10, 47, 30)
+
+
+def test_unusable_messages_are_those_that_are_not_ok(envelopes):
+    found = env.unusable(env.with_decoded(envelopes)).collect()
+    assert sorted((r.kafka_offset, r.status, r.payload) for r in found) == sorted(
+        (offset, status, payload) for (offset, _, _, _, payload), status in
+        zip(ROWS[2:5], [env.MALFORMED, env.NULL_DAT, env.EMPTY_DAT]))
