@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from loadcast.functions import sql as sqlfn
 from loadcast.operators import points as pts
 from loadcast.sources import envelopes as env
 from loadcast.sources import schemas
@@ -76,3 +77,14 @@ def test_unusable_messages_are_those_that_are_not_ok(envelopes):
     assert sorted((r.kafka_offset, r.status, r.payload) for r in found) == sorted(
         (offset, status, payload) for (offset, _, _, _, payload), status in
         zip(ROWS[2:5], [env.MALFORMED, env.NULL_DAT, env.EMPTY_DAT]))
+
+
+def test_the_sql_table_function_expands_messages_in_place(spark, envelopes):
+    sqlfn.register_split_func(spark)
+    messages = env.with_decoded(envelopes).where("valid").select("kafka_offset", "record_time", "dat")
+    messages.createOrReplaceTempView("metric_messages")
+    got = spark.sql(sqlfn.LATERAL_FLATTEN_SQL)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    want = pts.all_points(envelopes, dedup=False).select("kafka_offset", "record_time", "ip", "time_stamp", "metric")
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) and want.count() == 8
