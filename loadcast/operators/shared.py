@@ -65,17 +65,17 @@ def fit_shared_pattern(points: DataFrame, noise: float = config.FIXED_SIGMA) ->
     spark = points.sparkSession
     checkpoint_root(spark)
     used = points.where(F.col("ip").isNotNull() & F.col("ds").isNotNull() & F.col("y").isNotNull()).select("ip", "ds", "y")
-    hosts = fit.series_stats(used, ["ip"]).select("ip", "last_ds", "start", "y_scale").checkpoint()
+    hosts = fit.series_stats(used, ["ip"]).select("ip", "n", "last_ds", "start", "y_scale").checkpoint()
     fleet = hosts.agg(F.min("start").alias("start"), F.max("last_ds").alias("end")).first()
     # With one time in the whole fleet t is 0 in every row, and so is each k: any later end will do.
     start = F.lit(fleet.start).cast("timestamp_ntz")
     end = F.greatest(F.lit(fleet.end).cast("timestamp_ntz"), F.timestamp_add("SECOND", F.lit(1), start))
     meta = hosts.select(
-        "ip", "y_scale", time.ntz_micros(start).alias("start_us"),
+        "ip", "n", "y_scale", time.ntz_micros(start).alias("start_us"),
         (time.ntz_micros(end) - time.ntz_micros(start)).cast("double").alias("span_us"),
         *[F.lit(True).alias(name) for name, _, _ in config.SEASONALITIES], F.array().cast("array<double>").alias("cps"),
         F.lit(None).cast("double").alias("start_sigma"), F.lit(None).cast("array<double>").alias("start_delta"))
-    sums = fit.partial_sums(used.join(meta, "ip"), ["ip"])
+    sums = fit.partial_sums(used, meta, ["ip"])
     reduced = sums.mapInPandas(_eliminate_fn(noise), REDUCED).checkpoint()
 
     entries = reduced.where(F.col("ip").isNull()).select(F.posexplode("shared").alias("at", "value"))
@@ -93,7 +93,7 @@ def fit_shared_pattern(points: DataFrame, noise: float = config.FIXED_SIGMA) ->
         return F.col("own")[first + SHARED] - F.aggregate(taken, F.lit(0.0), lambda total, x: total + x)
 
     none = F.array().cast("array<double>")
-    return reduced.where(F.col("ip").isNotNull()).join(hosts.drop("start"), "ip").select(
+    return reduced.where(F.col("ip").isNotNull()).join(hosts.drop("start", "n"), "ip").select(
         "ip", "last_ds", "y_scale", start.alias("history_start"), end.alias("history_end"), own(0).alias("k"), own(1).alias("m"),
         pattern.alias("beta"), none.alias("delta"), none.alias("changepoints_t"), F.lit(True).alias("beta_ok"),
         *[F.lit(True).alias(f"{name}_seasonality") for name, _, _ in config.SEASONALITIES])

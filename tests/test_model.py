@@ -8,6 +8,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from loadcast.operators import fit
 from loadcast.operators import forecast as fc
@@ -167,3 +168,20 @@ def test_statistics_of_any_number_of_series_are_added_up_one_by_one():
     assert next(sums)[0] == ("a",) and len(list(batches)) == 2  # the first series is out before the next batch is read
     batches = iter([frame([part("b", 3.0)]), frame([part("b", 4.0), part("c", 5.0)])])
     assert [(k, x.tolist(), yty, n) for k, _, x, _, yty, n in fit.series_sums(batches, keys)] == [(("b",), [7.0] * 4, 7.0, 2), (("c",), [5.0] * 4, 5.0, 1)]
+
+
+def test_a_series_is_summed_once_however_its_rows_are_spread(spark, monkeypatch):
+    """Rows of many series in mixed order give one set of sums for each series, or one for each piece of a long one."""
+    ds, _ = planted()
+    rows = [(f"h{i}", d, float(i + j % 7)) for j, d in enumerate(ds[:40]) for i in range(100)] + [("long", d, 1.0 + j % 5) for j, d in enumerate(ds)]
+    points = spark.createDataFrame(rows, "ip STRING, ds TIMESTAMP_NTZ, y DOUBLE").repartition(20)
+    whole = fit.fit_series(points, ["ip"]).orderBy("ip").toPandas()
+    monkeypatch.setattr(fit, "PIECE_ROWS", 300)
+    stats = fit.series_stats(points, ["ip"]).select(
+        "ip", "n", "y_scale", F.lit(0).cast("long").alias("start_us"), F.lit(1e15).alias("span_us"), *[F.lit(True).alias(s) for s in ("yearly", "weekly", "daily")],
+        F.array().cast("array<double>").alias("cps"), F.lit(None).cast("double").alias("start_sigma"), F.lit(None).cast("array<double>").alias("start_delta"))
+    sums = fit.partial_sums(points, stats, ["ip"]).groupBy("ip").agg(F.count("*").alias("sums"), F.sum("n").alias("n")).collect()
+    assert {(r.ip, r.n) for r in sums} == {(f"h{i}", 40) for i in range(100)} | {("long", len(ds))}
+    assert {r.ip: r.sums for r in sums if r.sums > 1} in ({}, {"long": 2})  # both pieces may meet in one task
+    pieces = fit.fit_series(points, ["ip"]).orderBy("ip").toPandas()
+    np.testing.assert_allclose(pieces.yhat_next, whole.yhat_next, rtol=1e-7)
