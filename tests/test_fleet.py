@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -64,6 +65,20 @@ def test_shared_pattern_with_one_time_in_the_fleet(spark):
     _check_forecasts(spark, [("a", dt.datetime(2024, 3, 1), 4.0), ("b", dt.datetime(2024, 3, 1), -1.0)])
 
 
+class CountingGenerator:
+    """A random generator that counts the numbers it has drawn."""
+
+    def __init__(self, seed: int) -> None:
+        self.source, self.drawn = np.random.default_rng(seed), 0
+
+    def __getattr__(self, name: str):
+        def draw(*args, **options):
+            found = getattr(self.source, name)(*args, **options)
+            self.drawn += np.size(found)
+            return found
+        return draw
+
+
 def _model(**changes):
     plain = dict(ip="h", stage="offline", k=0.2, m=1.0, sigma_obs=0.1, y_scale=10.0, delta=[0.1, -0.1], changepoints_t=[0.2, 0.5],
                  beta=[0.05] * 8, history_start=dt.datetime(2024, 3, 1), history_end=dt.datetime(2024, 3, 8), beta_ok=True,
@@ -98,6 +113,25 @@ def test_noise_peaks_follow_their_exact_distribution(spark):
         assert below ** 2880 == pytest.approx(chance, abs=0.05)
 
 
+@pytest.mark.parametrize("sigma, change", [(0.1, 0.0), (0.002, 0.0), (0.1, 0.02), (0.002, 0.02), (0.05, 0.3)])
+def test_peak_levels_against_futures_drawn_step_by_step(sigma, change):
+    """Few numbers are drawn for a model, and still each quantile has its level among futures with every step drawn."""
+    model = SimpleNamespace(k=0.1, m=1.0, sigma_obs=sigma, delta=[], changepoints_t=[], terms=[0.0] * 26 + [0.05] * 8, scale=4.0,
+                            start_us=1.7e15, span_us=3 * 86_400e6, n_changes=25, change_size=change)
+    drawn = []
+    rng = CountingGenerator(1)
+    found = outlook.peak_levels(model, 3, 2000, rng)
+    assert rng.drawn < 2000 * 3 * outlook.STEPS_PER_DAY / 10
+    expected, check = outlook.expected_loads(model, 3 * outlook.STEPS_PER_DAY), np.random.default_rng(2)
+    for _ in range(20):
+        loads = expected + sigma * check.standard_normal((100, len(expected)))
+        if change:
+            loads += outlook.trend_shifts(check, 100, len(expected), 30e6 / model.span_us, 25, change)
+        drawn.append(4.0 * loads.reshape(100, 3, -1).max(axis=2))
+    chances = (np.concatenate(drawn)[None] <= found[:, None]).mean(axis=1)
+    np.testing.assert_allclose(chances, np.repeat([[0.1], [0.5], [0.9]], 3, axis=1), atol=0.05)
+
+
 def test_trend_shifts_against_single_changes():
     """The spread of the shifts equals that of changes drawn one by one, with few and with many changes in a step."""
     for rate, steps in ((3.0, 400), (2000.0, 40)):
