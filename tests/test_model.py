@@ -185,3 +185,12 @@ def test_a_series_is_summed_once_however_its_rows_are_spread(spark, monkeypatch)
     assert {r.ip: r.sums for r in sums if r.sums > 1} in ({}, {"long": 2})  # both pieces may meet in one task
     pieces = fit.fit_series(points, ["ip"]).orderBy("ip").toPandas()
     np.testing.assert_allclose(pieces.yhat_next, whole.yhat_next, rtol=1e-7)
+
+
+def test_the_fields_that_go_with_every_row_hold_no_lists(spark):
+    """Lists in each row made up nine tenths of the time of the sums; as text they come back exactly."""
+    lists = [([], None), ([0.1, 1 / 3, 1e-300], [-0.0, 2.5e17, float("inf")]), ([0.7], [])]
+    table = spark.createDataFrame([(0, 1.0, 1.0, True, True, True, cps, None, delta) for cps, delta in lists], fit.T.StructType(fit.META_FIELDS))
+    sent = table.select(*fit.row_fields())
+    assert not any(kind.startswith("array") for _, kind in sent.dtypes)
+    assert [(r["cps"], r["start_delta"]) for r in (fit.read_fields(row.asDict()) for row in sent.collect())] == lists
