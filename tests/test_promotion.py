@@ -35,6 +35,20 @@ def test_only_better_models_are_stored(spark, work_dir):
     assert {(r.ip, r.n, r.last_ds) for r in stored.collect()} == {(ip, len(ds), ds[-1]) for ip in ("poor", "none", "broken")}
 
 
+def test_history_is_read_once(spark, work_dir):
+    passed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passed.add(len(batch))
+            yield batch
+
+    ds, y = planted()
+    history = spark.createDataFrame([("host", d, float(v)) for d, v in zip(ds, y)], POINTS).mapInPandas(counted, POINTS)
+    training.promote_better_models(spark, history, _frame(spark, [_model(ip="other")]), f"{work_dir}/models").collect()
+    assert passed.value == len(ds)
+
+
 @pytest.fixture(scope="module")
 def log(spark):
     at = lambda minute: dt.datetime(2024, 3, 4, 12, minute, tzinfo=dt.timezone.utc)
