@@ -84,3 +84,8 @@ def test_forecasts_from_sql_equal_those_of_the_models(spark, data_root, zone):
         assert both[column].isna().equals(both[f"{column}_want"].isna())
         assert both[column].fillna(0).to_numpy() == pytest.approx(both[f"{column}_want"].fillna(0).to_numpy(), rel=1e-9, abs=1e-9)
     assert (got.ds.dt.second % 30 == 0).all()
+
+
+def test_time_weighted_loads_decode_the_messages_once(spark, data_root):
+    found = monitoring.time_weighted_load(spark, os.path.join(data_root, "odd"))
+    assert "from_json" not in found._jdf.queryExecution().optimizedPlan().toString()  # the sums read a copy of the decoded values
